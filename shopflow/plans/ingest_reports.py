@@ -274,9 +274,15 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
         _count(m.customers_clean.where(F.col("signup_date").isNull()), cust, "null_date_rows"),
         _count(m.orders_clean.where(F.col("order_date").isNull()), orders, "null_date_rows"),
         _count(m.returns_clean.where(F.col("return_date").isNull()), rets, "null_date_rows"),
-        _count(unmatched(m.orders_clean, m.customers_clean, "customer_id"), orders, "orphan_rows"),
+        _count(
+            unmatched(m.orders_clean, m.clean_customer_ids, "customer_id"),
+            orders,
+            "orphan_rows",
+        ),
         _count(m.orphan_items, items, "orphan_rows"),
-        _count(unmatched(m.returns_clean, m.orders_clean, "order_id"), rets, "orphan_rows"),
+        _count(
+            unmatched(m.returns_clean, m.clean_order_ids, "order_id"), rets, "orphan_rows"
+        ),
     ]
     metrics = [
         "raw_rows",

@@ -2,7 +2,8 @@
 
 ``OrderModel`` holds the raw exports and derives every table of the model on
 first use, so each table is one lazy DataFrame that shares its upstream plan
-with the others. Nothing here runs a Spark action.
+with the others. The only Spark job run while building is the checkpoint of
+the country ranking's range slices.
 """
 
 from __future__ import annotations
@@ -119,6 +120,28 @@ class OrderModel:
     def orders_missing_keys(self) -> DataFrame:
         return cl.missing_key_rows(self.orders_deduped, ORDERS.required_keys)
 
+    # -- key sets -------------------------------------------------------------
+    # De-duplication and date parsing never add or remove a key value, so the
+    # key sets of the cleaned tables come straight from the typed rows. Reading
+    # them there lets the scans prune every other column and skips the
+    # whole-row de-duplication shuffle.
+    @cached_property
+    def clean_order_ids(self) -> DataFrame:
+        """The order ids present in ``orders_clean``."""
+        keys = ORDERS.required_keys
+        kept = self.orders_typed.dropna(how="any", subset=list(keys))
+        return kept.select("order_id")
+
+    @cached_property
+    def returned_order_ids(self) -> DataFrame:
+        """The non-NULL order ids present in ``returns_clean``."""
+        return self.returns_typed.where(F.col("order_id").isNotNull()).select("order_id")
+
+    @cached_property
+    def clean_customer_ids(self) -> DataFrame:
+        """The customer ids present in ``customers_clean``."""
+        return self.raw[CUSTOMERS.name].select("customer_id")
+
     # -- joins ----------------------------------------------------------------
     @cached_property
     def orders_enriched(self) -> DataFrame:
@@ -126,7 +149,7 @@ class OrderModel:
 
     @cached_property
     def orphan_items(self) -> DataFrame:
-        return rl.unmatched(self.order_items_clean, self.orders_clean, "order_id")
+        return rl.unmatched(self.order_items_clean, self.clean_order_ids, "order_id")
 
     @cached_property
     def items_with_orders(self) -> DataFrame:
@@ -235,7 +258,7 @@ class OrderModel:
     def return_rate_by_category(self) -> DataFrame:
         marked = rl.mark_existing(
             self.order_category_pairs.select("order_id", "category"),
-            self.returns_clean,
+            self.returned_order_ids,
             "order_id",
         )
         return ms.rate_by(marked, ["category"], "returned")
@@ -244,7 +267,7 @@ class OrderModel:
     def return_rate_by_tier(self) -> DataFrame:
         marked = rl.mark_existing(
             self.orders_enriched.select("order_id", "customer_tier"),
-            self.returns_clean,
+            self.returned_order_ids,
             "order_id",
         )
         return ms.rate_by(marked, ["customer_tier"], "returned")

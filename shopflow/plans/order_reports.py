@@ -186,14 +186,16 @@ def orphan_returns(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned returns whose order is not among the cleaned orders."""
     m = _model(spark, location)
     cols = m.returns_clean.columns
-    return rl.unmatched(m.returns_clean, m.orders_clean, "order_id").select(*cols)
+    return rl.unmatched(m.returns_clean, m.clean_order_ids, "order_id").select(*cols)
 
 
 def unknown_customer_orders(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned orders whose customer id matches no cleaned customer."""
     m = _model(spark, location)
     cols = m.orders_clean.columns
-    return rl.unmatched(m.orders_clean, m.customers_clean, "customer_id").select(*cols)
+    return rl.unmatched(m.orders_clean, m.clean_customer_ids, "customer_id").select(
+        *cols
+    )
 
 
 def order_category_pairs(spark: SparkSession, location: str) -> DataFrame:
@@ -395,7 +397,7 @@ def return_rate_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Returned enriched order rows over enriched order rows, per order month."""
     m = _model(spark, location)
     rows = m.orders_enriched.select("order_id", _month("order_date").alias("order_month"))
-    marked = rl.mark_existing(rows, m.returns_clean, "order_id")
+    marked = rl.mark_existing(rows, m.returned_order_ids, "order_id")
     return ms.rate_by(marked, ["order_month"], "returned")
 
 
