@@ -24,13 +24,14 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/shopflow/{name}-{uuid.uuid4().hex}"
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """``df`` materialised once in the checkpoint directory, lineage cut.
+def durable(df: DataFrame, name: str = "durable") -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint directory, read back.
 
-    Unlike a cache, the stored rows survive the loss of executors, and every
-    later use reads the very same rows.
+    The lineage is cut: every later use reads the very same stored rows, also
+    after executors are lost. One job computes and writes the rows (a
+    checkpoint of an uncached plan would compute it twice).
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = work_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

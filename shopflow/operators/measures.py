@@ -48,10 +48,11 @@ def rank_desc_within(
     group = list(group)
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).desc_nulls_last()]
     # The slice of a row depends on sampled range bounds, so the tagged rows are
-    # checkpointed once: both uses below then see the same slices, also when
-    # a lost executor forces a recomputation.
+    # stored once: both uses below then see the same slices, also when a lost
+    # executor forces a recomputation.
     tagged = durable(
-        df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+        df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()),
+        "rank_slices",
     )
 
     local = tagged.withColumn(
@@ -79,6 +80,30 @@ def rank_desc_within(
     )
 
 
+def trailing_day_sum(
+    daily: DataFrame,
+    entity: str,
+    day: str,
+    weight: str,
+    days: int = 7,
+    out: str = "rolling_count",
+) -> DataFrame:
+    """Per (entity, day) row: the sum of ``weight`` over the ``days`` calendar
+    days ending on that day. A NULL day only sums the entity's NULL-day rows.
+
+    ``daily`` holds at most one row per (entity, day), so the window of one
+    entity is bounded by the number of calendar days, not by its row count.
+    """
+    frame = (
+        Window.partitionBy(entity)
+        .orderBy(F.unix_date(F.col(day)))
+        .rangeBetween(-(days - 1), 0)
+    )
+    return daily.select(
+        entity, day, F.sum(F.col(weight)).over(frame).cast("bigint").alias(out)
+    )
+
+
 def trailing_day_count(
     df: DataFrame,
     entity: str,
@@ -93,14 +118,7 @@ def trailing_day_count(
     with a NULL day form their own (entity, NULL) row counting each other.
     """
     daily = df.groupBy(entity, day).agg(F.count(F.lit(1)).alias("_rows"))
-    frame = (
-        Window.partitionBy(entity)
-        .orderBy(F.unix_date(F.col(day)))
-        .rangeBetween(-(days - 1), 0)
-    )
-    return daily.select(
-        entity, day, F.sum("_rows").over(frame).cast("bigint").alias(count_col)
-    )
+    return trailing_day_sum(daily, entity, day, "_rows", days, count_col)
 
 
 def with_trailing_day_count(

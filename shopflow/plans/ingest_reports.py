@@ -1,7 +1,7 @@
 """Reports on ingestion: raw scans, typing, quarantine and how texts are read.
 
-Every function takes a session and the location of the stored exports and
-returns a lazy DataFrame (the CSV round trip writes its files first).
+Every report takes a session and the location of the stored exports and
+returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from shopflow.functions.parsing import (
     export_date,
     parse_failed,
 )
-from shopflow.operators.lineage import work_location
 from shopflow.operators.relate import unmatched
 from shopflow.plans.model import OrderModel
 from shopflow.sources.ingest import failure
-from shopflow.sources.raw import read_csv_export, read_export, write_csv_export
+from shopflow.sources.raw import read_export
 from shopflow.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, SOURCES
 
 # (source, column) pairs holding money or percent text.
@@ -207,41 +206,32 @@ def duplicate_rows_removed(spark: SparkSession, location: str) -> DataFrame:
     return wide.withColumn("removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def csv_source_scan(spark: SparkSession, location: str) -> DataFrame:
-    """Round-trip the four exports through headered CSV, read back by position.
-
-    ``empty_to_null`` counts fields that were empty strings in the stored table
-    and came back as NULL.
-    """
-    base = work_location(spark, "csv_source_scan")
-    frames = []
-    for spec in SOURCES.values():
-        stored = read_export(spark, location, spec)
-        path = f"{base}/{spec.name}"
-        write_csv_export(stored, path)
-        back = read_csv_export(spark, path, spec)
-        nulls = [F.count(F.when(F.col(c).isNull(), F.lit(1))) for c in spec.names]
-        stored_stats = stored.agg(
-            reduce(lambda a, b: a + b, nulls).alias("stored_nulls"),
-            reduce(
-                lambda a, b: a + b,
-                [F.count(F.when(F.col(c) == F.lit(""), F.lit(1))) for c in spec.names],
-            ).alias("stored_empty"),
-        ).withColumn("source", F.lit(spec.name))
-        back_stats = back.agg(
+def csv_scan_summary(spec, stored: DataFrame, read_back: DataFrame) -> DataFrame:
+    """One row for a CSV round trip of ``spec``'s export: rows read back, and
+    how many fields were empty strings when stored and came back as NULL."""
+    nulls = [F.count(F.when(F.col(c).isNull(), F.lit(1))) for c in spec.names]
+    empties = [F.count(F.when(F.col(c) == F.lit(""), F.lit(1))) for c in spec.names]
+    long = stored.agg(
+        (-reduce(lambda a, b: a + b, nulls)).alias("nulls"),
+        reduce(lambda a, b: a + b, empties).alias("empties"),
+        F.lit(0).cast("bigint").alias("rows"),
+    ).unionByName(
+        read_back.agg(
+            reduce(lambda a, b: a + b, nulls).alias("nulls"),
+            F.lit(0).cast("bigint").alias("empties"),
             F.count(F.lit(1)).alias("rows"),
-            reduce(lambda a, b: a + b, nulls).alias("back_nulls"),
-        ).withColumn("source", F.lit(spec.name))
-        frames.append(
-            back_stats.join(stored_stats, "source").select(
-                "source",
-                "rows",
-                F.least(
-                    F.col("stored_empty"), F.col("back_nulls") - F.col("stored_nulls")
-                ).alias("empty_to_null"),
-            )
         )
-    return _union(frames)
+    )
+    totals = long.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("nulls").alias("new_nulls"),
+        F.sum("empties").alias("empties"),
+    )
+    return totals.select(
+        F.lit(spec.name).alias("source"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.least("empties", "new_nulls").cast("bigint").alias("empty_to_null"),
+    )
 
 
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -297,7 +287,7 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
 
 __all__ = [
     "amount_parsing",
-    "csv_source_scan",
+    "csv_scan_summary",
     "data_quality_summary",
     "date_format_mix",
     "date_normalization",

@@ -48,6 +48,11 @@ def _date(c: str) -> str:
     )
 
 
+def date_sql(c: str) -> str:
+    """SQL for the export date rule applied to text column ``c``."""
+    return _date(c)
+
+
 def _exact(c: str) -> str:
     return f"CAST({c} AS DECIMAL(20,6))"
 
@@ -302,27 +307,6 @@ UNION ALL SELECT 'order_returns',
      (SELECT 1 FROM orders_clean o WHERE o.order_id = r.order_id))"""
 )
 
-CSV_SOURCE_SCAN_SQL = _q(
-    """SELECT 'customers' AS source, count(*) AS rows,
-  count(*) FILTER (WHERE customer_id = '') + count(*) FILTER (WHERE signup_date = '')
-  + count(*) FILTER (WHERE country = '') + count(*) FILTER (WHERE customer_tier = '')
-  + count(*) FILTER (WHERE email = '') AS empty_to_null FROM raw_customers
-UNION ALL SELECT 'customer_orders', count(*),
-  count(*) FILTER (WHERE order_id = '') + count(*) FILTER (WHERE customer_id = '')
-  + count(*) FILTER (WHERE order_date = '') + count(*) FILTER (WHERE status = '')
-  + count(*) FILTER (WHERE total_amount = '') + count(*) FILTER (WHERE discount_pct = '')
-  FROM raw_orders
-UNION ALL SELECT 'order_items', count(*),
-  count(*) FILTER (WHERE item_id = '') + count(*) FILTER (WHERE order_id = '')
-  + count(*) FILTER (WHERE product_id = '') + count(*) FILTER (WHERE quantity = '')
-  + count(*) FILTER (WHERE unit_price = '') + count(*) FILTER (WHERE category = '')
-  FROM raw_items
-UNION ALL SELECT 'order_returns', count(*),
-  count(*) FILTER (WHERE return_id = '') + count(*) FILTER (WHERE order_id = '')
-  + count(*) FILTER (WHERE return_date = '') + count(*) FILTER (WHERE reason = '')
-  + count(*) FILTER (WHERE refund_amount = '') FROM raw_returns"""
-)
-
 CUSTOMERS_CLEAN_SQL = _q("SELECT * FROM customers_clean")
 ORDERS_CLEAN_SQL = _q("SELECT * FROM orders_clean")
 ORDER_ITEMS_CLEAN_SQL = _q("SELECT * FROM items_clean")
@@ -623,6 +607,82 @@ FROM {_EVENTS} GROUP BY 1"""
 ORDER_STATUS_FUNNEL_SQL = """SELECT status, count(DISTINCT order_id) AS orders,
   count(DISTINCT event_id) AS events FROM order_status_events GROUP BY status"""
 
+ORDER_ETL_JOB_SQL = _q(
+    """SELECT 'orders_enriched' AS dataset, (SELECT count(*) FROM enriched) AS rows
+UNION ALL SELECT 'orphan_items', (SELECT count(*) FROM orphan_items)
+UNION ALL SELECT 'customer_country_rank', (SELECT count(*) FROM spend)
+UNION ALL SELECT 'rolling_7d_orders', (SELECT count(*) FROM enriched)
+UNION ALL SELECT 'category_revenue_share', (SELECT count(*) FROM monthly_revenue)
+UNION ALL SELECT 'return_rate_by_category',
+  (SELECT count(*) FROM (SELECT DISTINCT category FROM lines))
+UNION ALL SELECT 'return_rate_by_tier',
+  (SELECT count(*) FROM (SELECT DISTINCT customer_tier FROM enriched))
+UNION ALL SELECT 'top_refund_customers', (SELECT count(*) FROM (SELECT * FROM refunds LIMIT 10))
+UNION ALL SELECT 'orders_rejected', (SELECT count(*) FROM orders_rejected)
+UNION ALL SELECT 'order_items_rejected', (SELECT count(*) FROM items_rejected)
+UNION ALL SELECT 'returns_rejected', (SELECT count(*) FROM returns_rejected)
+UNION ALL SELECT 'returns_enriched', (SELECT count(*) FROM returns_joined)"""
+)
+
+ENRICHED_PARTITION_COUNTS_SQL = _q(
+    """SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+  CAST(month(order_date) AS INTEGER) AS order_month, count(*) AS rows
+FROM enriched GROUP BY 1, 2"""
+)
+
+ENRICHED_ORDERS_PARQUET_SQL = _q(
+    """SELECT *, CAST(year(order_date) AS INTEGER) AS order_year,
+  CAST(month(order_date) AS INTEGER) AS order_month FROM orders_enriched"""
+)
+
+SUMMARY_CSV_REPORTS_SQL = _q(
+    """SELECT 'customer_country_rank' AS report, (SELECT count(*) FROM spend) AS rows,
+  'country,customer_id,lifetime_net_spend,spend_rank' AS header
+UNION ALL SELECT 'rolling_7d_orders', (SELECT count(*) FROM enriched),
+  'customer_id,order_id,order_date,status,total_amount,discount_pct,is_negative_amount,'
+  || 'signup_date,country,customer_tier,email,net_amount,rolling_7d_order_count'
+UNION ALL SELECT 'category_revenue_share', (SELECT count(*) FROM monthly_revenue),
+  'order_month,category,category_revenue,monthly_revenue_share'
+UNION ALL SELECT 'return_rate_by_category',
+  (SELECT count(*) FROM (SELECT DISTINCT category FROM lines)),
+  'category,total_orders,returned_orders,return_rate'
+UNION ALL SELECT 'return_rate_by_tier',
+  (SELECT count(*) FROM (SELECT DISTINCT customer_tier FROM enriched)),
+  'customer_tier,total_orders,returned_orders,return_rate'
+UNION ALL SELECT 'top_refund_customers',
+  (SELECT count(*) FROM (SELECT * FROM refunds LIMIT 10)),
+  'customer_id,total_refund_amount'"""
+)
+
+ORPHAN_ITEMS_CSV_SQL = ORPHAN_ITEMS_SQL
+RETURNS_ENRICHED_PUBLISH_SQL = RETURNS_ENRICHED_SQL
+
+REJECTED_ROWS_PUBLISH_SQL = _q(
+    """SELECT 'customer_orders' AS source, count(*) AS rows,
+  count(*) FILTER (WHERE regexp_matches(order_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(customer_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(order_date, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(status, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(total_amount, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(discount_pct, '^ | $')) AS padded_values
+FROM orders_rejected
+UNION ALL SELECT 'order_items', count(*),
+  count(*) FILTER (WHERE regexp_matches(item_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(order_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(product_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(quantity, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(unit_price, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(category, '^ | $'))
+FROM items_rejected
+UNION ALL SELECT 'order_returns', count(*),
+  count(*) FILTER (WHERE regexp_matches(return_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(order_id, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(return_date, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(reason, '^ | $'))
+  + count(*) FILTER (WHERE regexp_matches(refund_amount, '^ | $'))
+FROM returns_rejected"""
+)
+
 APPROX_TOP_PRODUCTS_SQL = _q(
     """SELECT product_id, count(*) AS lines,
   CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM items_clean) AS share
@@ -632,7 +692,6 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM items_clean)"""
 
 ORACLE_SQL: dict[str, str] = {
     "raw_orders_scan": RAW_ORDERS_SCAN_SQL,
-    "csv_source_scan": CSV_SOURCE_SCAN_SQL,
     "orders_typed": ORDERS_TYPED_SQL,
     "order_items_typed": ORDER_ITEMS_TYPED_SQL,
     "returns_typed": RETURNS_TYPED_SQL,
@@ -692,4 +751,11 @@ ORACLE_SQL: dict[str, str] = {
     "late_event_counts": LATE_EVENT_COUNTS_SQL,
     "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "order_etl_job": ORDER_ETL_JOB_SQL,
+    "enriched_orders_parquet": ENRICHED_ORDERS_PARQUET_SQL,
+    "enriched_partition_counts": ENRICHED_PARTITION_COUNTS_SQL,
+    "summary_csv_reports": SUMMARY_CSV_REPORTS_SQL,
+    "orphan_items_csv": ORPHAN_ITEMS_CSV_SQL,
+    "rejected_rows_publish": REJECTED_ROWS_PUBLISH_SQL,
+    "returns_enriched_publish": RETURNS_ENRICHED_PUBLISH_SQL,
 }
