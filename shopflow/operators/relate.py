@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import exact, exact_net, to_double
+from shopflow.operators.skew import salted_join
 
 ORDER_COLUMNS = [
     "order_id",
@@ -25,15 +26,23 @@ ORDER_COLUMNS = [
 CUSTOMER_COLUMNS = ["signup_date", "country", "customer_tier", "email"]
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_orders(
+    orders: DataFrame, customers: DataFrame, hot_customers: list | None = None
+) -> DataFrame:
     """Every cleaned order with its customer's attributes and net amount.
 
     A left join on ``customer_id``: an order of an unknown customer appears
     once with NULL attributes; a customer id with k cleaned rows yields k rows
     per order. ``net_amount`` is computed exactly and given as a double.
+    Orders of ``hot_customers`` are salted so that no single task joins all of
+    one customer's orders (see :mod:`shopflow.operators.skew`).
     """
-    joined = orders.join(
-        customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id", "left"
+    joined = salted_join(
+        orders,
+        customers.select("customer_id", *CUSTOMER_COLUMNS),
+        "customer_id",
+        "left",
+        hot_customers or [],
     )
     return joined.select(
         "customer_id",
@@ -43,17 +52,21 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def unmatched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def unmatched(
+    rows: DataFrame, parents: DataFrame, key: str, hot: list | None = None
+) -> DataFrame:
     """Rows of ``rows`` whose ``key`` equals no ``key`` of ``parents``.
 
     Rows with a NULL key can never match; they bypass the join entirely, so a
     large share of NULL keys never piles up in one shuffle partition. The key
     comes first in the result, followed by the other columns of ``rows``.
+    Rows of ``hot`` keys are salted across partitions.
     """
     others = [c for c in rows.columns if c != key]
     keyed = rows.where(F.col(key).isNotNull())
     missing = rows.where(F.col(key).isNull()).select(key, *others)
-    anti = keyed.join(parents.select(key), key, "left_anti").select(key, *others)
+    anti = salted_join(keyed, parents.select(key), key, "left_anti", hot or [])
+    anti = anti.select(key, *others)
     return anti.unionByName(missing)
 
 

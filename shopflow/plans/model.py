@@ -2,8 +2,9 @@
 
 ``OrderModel`` holds the raw exports and derives every table of the model on
 first use, so each table is one lazy DataFrame that shares its upstream plan
-with the others. The only Spark job run while building is the checkpoint of
-the country ranking's range slices.
+with the others. Spark jobs run while building are the search for hot customer
+ids (on a sample of the order keys) and the stored range slices of the
+country ranking.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from shopflow.functions.money import exact, exact_line_revenue, exact_net, to_do
 from shopflow.operators import cleanse as cl
 from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
+from shopflow.operators.skew import HOT_SHARE, hot_keys
 from shopflow.sources.ingest import ingest
 from shopflow.sources.raw import read_exports
 from shopflow.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
@@ -48,9 +50,15 @@ class OrderModel:
     order_returns) to an all-text DataFrame in declared column order.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], top_n: int = 10):
+    def __init__(
+        self,
+        raw: dict[str, DataFrame],
+        top_n: int = 10,
+        hot_key_share: float | None = HOT_SHARE,
+    ):
         self.raw = raw
         self.top_n = top_n
+        self.hot_key_share = hot_key_share
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str, **kw) -> "OrderModel":
@@ -143,9 +151,16 @@ class OrderModel:
         return self.raw[CUSTOMERS.name].select("customer_id")
 
     # -- joins ----------------------------------------------------------------
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customer ids placing at least ``hot_key_share`` of the orders."""
+        if not self.hot_key_share:
+            return []
+        return hot_keys(self.raw[ORDERS.name], "customer_id", self.hot_key_share)
+
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return rl.enrich_orders(self.orders_clean, self.customers_clean)
+        return rl.enrich_orders(self.orders_clean, self.customers_clean, self.hot_customers)
 
     @cached_property
     def orphan_items(self) -> DataFrame:

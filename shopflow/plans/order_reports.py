@@ -193,9 +193,10 @@ def unknown_customer_orders(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned orders whose customer id matches no cleaned customer."""
     m = _model(spark, location)
     cols = m.orders_clean.columns
-    return rl.unmatched(m.orders_clean, m.clean_customer_ids, "customer_id").select(
-        *cols
+    orphans = rl.unmatched(
+        m.orders_clean, m.clean_customer_ids, "customer_id", m.hot_customers
     )
+    return orphans.select(*cols)
 
 
 def order_category_pairs(spark: SparkSession, location: str) -> DataFrame:

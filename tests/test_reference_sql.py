@@ -8,10 +8,10 @@ import os
 import pytest
 from conftest import assert_same_rows, data_dir, data_root, duck_for
 
-from shopflow.plans import approx_reports, event_reports, ingest_reports, order_reports
+from shopflow.plans import approx_reports, event_reports, ingest_reports, order_reports, publish
 from shopflow.plans.oracle import ORACLE_SQL
 
-MODULES = (ingest_reports, order_reports, event_reports, approx_reports)
+MODULES = (ingest_reports, order_reports, event_reports, approx_reports, publish)
 
 
 def report(name: str):
