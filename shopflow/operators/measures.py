@@ -4,8 +4,8 @@ rates and top-n.
 Each measure is written so that no single task ever holds a whole group of the
 input. Sums and counts use partial (map-side) aggregation. Ranking sorts by
 range over (group, value), so one very large group is spread over many tasks.
-The trailing-day count first collapses rows to one per (entity, day), so the
-window of even the busiest account is bounded by the number of calendar days.
+Trailing-day counts window over (entity, block of days), so the window of even
+the busiest account holds at most two blocks of its rows.
 """
 
 from __future__ import annotations
@@ -128,11 +128,37 @@ def with_trailing_day_count(
     days: int = 7,
     count_col: str = "rolling_count",
 ) -> DataFrame:
-    """Every row of ``df`` with the trailing count of its (entity, day)."""
-    daily = trailing_day_count(df, entity, day, days, count_col)
-    l, r = df.alias("l"), daily.alias("r")
-    cond = (l[entity] == r[entity]) & l[day].eqNullSafe(r[day])
-    return l.join(r, cond, "inner").select(*[l[c] for c in df.columns], r[count_col])
+    """Every row of ``df`` with the number of rows of its entity dated within
+    the ``days`` calendar days ending on its day (rows with a NULL day count
+    the entity's NULL-day rows).
+
+    Days are cut into blocks of ``days`` days. A trailing frame ending in block
+    b only reaches back into block b - 1, so each dated row is also sent, as a
+    slim copy holding just the entity and the day, to the next block. One
+    window per (entity, block) then sees every row its frames need: a single
+    shuffle, no self-join, and at most two blocks of one entity's rows in a
+    window partition however busy the entity is.
+    """
+    payload = [c for c in df.columns if c not in (entity, day)]
+    copies = F.when(F.col(day).isNull(), F.array(F.lit(0))).otherwise(
+        F.array(F.lit(0), F.lit(1))
+    )
+    tagged = df.withColumn("_copy", F.explode(copies))
+    own = F.col("_copy") == 0
+    slim = tagged.select(
+        entity,
+        day,
+        "_copy",
+        *[F.when(own, F.col(c)).alias(c) for c in payload],
+        (F.floor(F.unix_date(F.col(day)) / F.lit(days)) + F.col("_copy")).alias("_block"),
+    )
+    frame = (
+        Window.partitionBy(entity, "_block")
+        .orderBy(F.unix_date(F.col(day)))
+        .rangeBetween(-(days - 1), 0)
+    )
+    counted = slim.withColumn(count_col, F.count(F.lit(1)).over(frame))
+    return counted.where(own).select(*df.columns, count_col)
 
 
 def share_within(

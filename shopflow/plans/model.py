@@ -220,14 +220,8 @@ class OrderModel:
 
     @cached_property
     def rolling_7d_orders(self) -> DataFrame:
-        enriched = self.orders_enriched
-        daily = self.daily_order_counts
-        l, r = enriched.alias("l"), daily.alias("r")
-        cond = (l["customer_id"] == r["customer_id"]) & l["order_date"].eqNullSafe(
-            r["order_date"]
-        )
-        return l.join(r, cond, "inner").select(
-            *[l[c] for c in enriched.columns], r["rolling_7d_order_count"]
+        return ms.with_trailing_day_count(
+            self.orders_enriched, "customer_id", "order_date", 7, "rolling_7d_order_count"
         )
 
     @cached_property
