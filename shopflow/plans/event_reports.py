@@ -7,9 +7,10 @@ epoch seconds so that the session time zone does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.plans.model import OrderModel
 from shopflow.sources.raw import read_table
 from shopflow.specs import STATUS_EVENTS_SCHEMA, STATUS_EVENTS_TABLE
 
@@ -59,3 +60,52 @@ def order_status_funnel(spark: SparkSession, location: str) -> DataFrame:
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("event_id").alias("events"),
     )
+
+
+def status_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """How often each status follows another within one order.
+
+    Each order's distinct events are put in event-time order (ties by event
+    id); every pair of consecutive events is one transition from the first
+    status to the second. Flows outside the usual life cycle (a delivery
+    followed by a cancellation, a status repeated) show up as rare pairs. The
+    window holds one order's events, so its size is bounded by the order's
+    life cycle, not by the feed.
+    """
+    ev = distinct_events(read_status_events(spark, location))
+    order = Window.partitionBy("order_id").orderBy("event_time", "event_id")
+    pairs = ev.select(
+        "order_id",
+        F.lag("status").over(order).alias("from_status"),
+        F.col("status").alias("to_status"),
+    ).where(F.col("from_status").isNotNull())
+    return pairs.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.countDistinct("order_id").alias("orders"),
+    )
+
+
+def feed_order_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How the order export and the status feed cover each other.
+
+    One row per side: cleaned order ids with no status event, and order ids
+    of the feed that are not among the cleaned orders; ``orders`` counts
+    distinct ids and ``events`` the distinct events behind them (0 for orders
+    without events).
+    """
+    ev = distinct_events(read_status_events(spark, location))
+    clean_ids = OrderModel.from_location(spark, location).clean_order_ids.distinct()
+    feed_ids = ev.select("order_id").distinct()
+    silent = clean_ids.join(feed_ids, "order_id", "left_anti")
+    unknown = ev.join(clean_ids, "order_id", "left_anti")
+    return silent.agg(
+        F.lit("orders_without_events").alias("side"),
+        F.count(F.lit(1)).alias("orders"),
+        F.lit(0).cast("bigint").alias("events"),
+    ).unionByName(
+        unknown.agg(
+            F.lit("events_for_unknown_orders").alias("side"),
+            F.countDistinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("events"),
+        )
+    )

@@ -683,6 +683,23 @@ UNION ALL SELECT 'order_returns', count(*),
 FROM returns_rejected"""
 )
 
+STATUS_TRANSITIONS_SQL = f"""SELECT from_status, to_status, count(*) AS transitions,
+  count(DISTINCT order_id) AS orders
+FROM (SELECT order_id, status AS to_status,
+        lag(status) OVER (PARTITION BY order_id ORDER BY event_time, event_id) AS from_status
+      FROM {_EVENTS})
+WHERE from_status IS NOT NULL GROUP BY 1, 2"""
+
+FEED_ORDER_COVERAGE_SQL = _q(
+    f"""SELECT 'orders_without_events' AS side, count(*) AS orders, CAST(0 AS BIGINT) AS events
+FROM (SELECT DISTINCT order_id FROM orders_clean) o
+WHERE NOT EXISTS (SELECT 1 FROM order_status_events e WHERE e.order_id = o.order_id)
+UNION ALL
+SELECT 'events_for_unknown_orders', count(DISTINCT order_id), count(*)
+FROM {_EVENTS} e
+WHERE NOT EXISTS (SELECT 1 FROM orders_clean o WHERE o.order_id = e.order_id)"""
+)
+
 APPROX_TOP_PRODUCTS_SQL = _q(
     """SELECT product_id, count(*) AS lines,
   CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM items_clean) AS share
@@ -751,6 +768,8 @@ ORACLE_SQL: dict[str, str] = {
     "late_event_counts": LATE_EVENT_COUNTS_SQL,
     "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "status_transitions": STATUS_TRANSITIONS_SQL,
+    "feed_order_coverage": FEED_ORDER_COVERAGE_SQL,
     "order_etl_job": ORDER_ETL_JOB_SQL,
     "enriched_orders_parquet": ENRICHED_ORDERS_PARQUET_SQL,
     "enriched_partition_counts": ENRICHED_PARTITION_COUNTS_SQL,
