@@ -31,11 +31,31 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
+def _amount_ok(t: Column) -> Column:
+    """Trimmed text is finite decimal text (never NULL)."""
+    shaped = t.rlike(DECIMAL_TEXT) & (F.abs(t.try_cast("double")) < F.lit(float("inf")))
+    return F.coalesce(shaped, F.lit(False))
+
+
 def amount_value(c: Column | str) -> Column:
     """Double of finite decimal text (surrounding spaces ignored), else NULL."""
     t = F.trim(_col(c))
-    v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(_amount_ok(t), t.try_cast("double"))
+
+
+def amount_fails(c: Column | str) -> Column:
+    """A present (non-blank) amount text that is not finite decimal text."""
+    c = _col(c)
+    return ~is_blank(c) & ~_amount_ok(F.trim(c))
+
+
+def _whole_part(t: Column) -> Column:
+    return F.regexp_extract(t, WHOLE_TEXT, 1).try_cast("int")
+
+
+def _count_ok(t: Column) -> Column:
+    """Trimmed text is whole-number text whose whole part fits an int."""
+    return F.coalesce(t.rlike(WHOLE_TEXT) & _whole_part(t).isNotNull(), F.lit(False))
 
 
 def count_value(c: Column | str) -> Column:
@@ -44,8 +64,24 @@ def count_value(c: Column | str) -> Column:
     ``3.7`` gives 3, ``-3.7`` gives -3; values outside the int range give NULL.
     """
     t = F.trim(_col(c))
-    whole = F.regexp_extract(t, WHOLE_TEXT, 1)
-    return F.when(t.rlike(WHOLE_TEXT), whole.try_cast("int"))
+    return F.when(t.rlike(WHOLE_TEXT), _whole_part(t))
+
+
+def count_fails(c: Column | str) -> Column:
+    """A present (non-blank) quantity text that is not a whole number in range."""
+    c = _col(c)
+    return ~is_blank(c) & ~_count_ok(F.trim(c))
+
+
+def amount_of_valid(c: Column | str) -> Column:
+    """The double of amount text already known to pass its rule (or blank)."""
+    return F.trim(_col(c)).try_cast("double")
+
+
+def count_of_valid(c: Column | str) -> Column:
+    """The int of quantity text already known to pass its rule (or blank):
+    the part before the decimal point."""
+    return F.substring_index(F.trim(_col(c)), ".", 1).try_cast("int")
 
 
 def parse_failed(raw: Column | str, value: Column) -> Column:

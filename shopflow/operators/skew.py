@@ -2,8 +2,8 @@
 
 A key holding a large share of a fact table (a marketplace account placing a
 sizeable share of all orders) puts all of its rows into one shuffle partition
-of a sort-merge join. Hot keys are found on a sample (at most ``1 / share`` of
-them can qualify), and the join is salted for those keys only: their fact rows
+of a sort-merge join. Hot keys are found in one frequent-items pass (at most
+``1 / share`` candidates), and the join is salted for those keys only: their fact rows
 spread over many partitions and their few dimension rows are repeated once per
 salt. The result is exactly that of the plain join.
 """
@@ -13,32 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the sampled rows; at most
-# 1 / HOT_SHARE keys can qualify.
+# A key is hot when it may hold at least this share of the rows; at most
+# 1 / HOT_SHARE candidates are reported.
 HOT_SHARE = 0.01
-# Fraction of rows sampled to find hot keys, and the smallest sample used.
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLE_ROWS = 10_000
 # Name of the salt column added while joining.
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, seed: int = 17) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of ``df``'s rows,
-    estimated on a sample. At most ``1 / share`` values are returned."""
-    keys = df.select(key).where(F.col(key).isNotNull())
-    sample = keys.sample(fraction=SAMPLE_FRACTION, seed=seed)
-    sampled = sample.count()
-    if sampled < MIN_SAMPLE_ROWS:
-        sample, sampled = keys, keys.count()
-    if sampled == 0:
-        return []
-    heavy = (
-        sample.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= F.lit(share * sampled))
-    )
-    return [r[key] for r in heavy.select(key).collect()]
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Candidate values of ``key`` holding at least ``share`` of ``df``'s rows.
+
+    One pass of Spark's frequent-items summary over the key column: every
+    value above the share is reported, with at most ``1 / share`` candidates
+    in all (a candidate below the share only gets salted needlessly).
+    """
+    found = df.select(key).stat.freqItems([key], support=share).first()
+    return sorted(v for v in (found[0] or []) if v is not None)
 
 
 def salted_join(

@@ -14,10 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import amount_value, count_value, parse_failed
+from shopflow.functions.parsing import (
+    amount_fails,
+    amount_of_valid,
+    amount_value,
+    count_fails,
+    count_of_valid,
+    count_value,
+)
 from shopflow.specs import AMOUNT, COUNT, SOURCES, SourceSpec
 
 _READERS = {AMOUNT: amount_value, COUNT: count_value}
+_FAILURES = {AMOUNT: amount_fails, COUNT: count_fails}
+# Readings for text that already passed its rule: plain casts, no shape checks.
+_VALID_READERS = {AMOUNT: amount_of_valid, COUNT: count_of_valid}
 
 
 class Ingested(NamedTuple):
@@ -35,14 +45,22 @@ def field_value(spec: SourceSpec, name: str) -> Column:
 
 def failure(spec: SourceSpec) -> Column:
     """True when any present number field of the row fails its rule."""
-    flags = [parse_failed(F.col(c), field_value(spec, c)) for c, _ in spec.numeric]
+    flags = [_FAILURES[k](F.col(c)) for c, k in spec.numeric]
     return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
 def typed_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Rows whose number fields all read, with those fields typed."""
+    """Rows whose number fields all read, with those fields typed.
+
+    The shape checks run once, in the filter; the kept rows are known to be
+    valid, so their fields are typed with plain casts.
+    """
+    kinds = dict(spec.columns)
     return raw.where(~failure(spec)).select(
-        *[field_value(spec, c).alias(c) for c in spec.names]
+        *[
+            (_VALID_READERS[kinds[c]](F.col(c)) if kinds[c] in _VALID_READERS else F.col(c)).alias(c)
+            for c in spec.names
+        ]
     )
 
 
