@@ -96,21 +96,25 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(valid, F.date_add(first, day - 1))
 
 
+def _int_at(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
+
+
 def iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text with nothing else around it, as a date."""
     c = _col(c)
-    parts = [F.regexp_extract(c, ISO_DATE_TEXT, i).try_cast("int") for i in (1, 2, 3)]
-    return F.when(c.rlike(ISO_DATE_TEXT), _calendar_date(parts[0], parts[1], parts[2]))
+    return F.when(
+        c.rlike(ISO_DATE_TEXT),
+        _calendar_date(_int_at(c, 1, 4), _int_at(c, 6, 2), _int_at(c, 9, 2)),
+    )
 
 
 def day_first_date(c: Column | str) -> Column:
     """``dd/MM/yyyy`` text with nothing else around it, as a date."""
     c = _col(c)
-    parts = [
-        F.regexp_extract(c, DAY_FIRST_DATE_TEXT, i).try_cast("int") for i in (1, 2, 3)
-    ]
     return F.when(
-        c.rlike(DAY_FIRST_DATE_TEXT), _calendar_date(parts[2], parts[1], parts[0])
+        c.rlike(DAY_FIRST_DATE_TEXT),
+        _calendar_date(_int_at(c, 7, 4), _int_at(c, 4, 2), _int_at(c, 1, 2)),
     )
 
 
