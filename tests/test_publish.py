@@ -105,3 +105,14 @@ def test_partition_columns_are_integers(spark):
     )
     out = pub.with_partition_columns(df).first()
     assert (out.order_year, out.order_month) == (2024, 3)
+
+
+def test_caches_released_when_a_write_fails(spark, folder):
+    model = OrderModel(_raw(spark))
+    blocker = os.path.join(folder, "blocker")
+    with open(blocker, "w") as fh:
+        fh.write("a file where a folder is needed")
+    with pytest.raises(Exception):
+        pub.publish(model, os.path.join(blocker, "out"))
+    assert not model.orders_enriched.is_cached
+    assert not model.items_with_orders.is_cached
