@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns what the SQL says, on the smallest
+"""Every report with SQL restating it returns what the SQL says, on the smallest
 stored set and on the copy with extra NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
