@@ -10,6 +10,7 @@ Parquet, which keeps raw text, padding and empty strings exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -144,22 +145,30 @@ def job_datasets(model: OrderModel) -> dict[str, DataFrame]:
     return out
 
 
-def publish(model: OrderModel, output: str) -> None:
+def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
     """Write every dataset of the job under ``output``, replacing earlier runs.
 
     The enriched orders and the matched order lines feed several outputs, so
-    they are cached for the duration of the writes and released afterwards,
-    even when a write fails.
+    they are cached, filled once, and released afterwards even when a write
+    fails. The twelve writes are independent Spark jobs and are submitted from
+    ``concurrent_writes`` threads, so small outputs do not leave the cluster
+    idle while large ones run.
     """
-    with cached(model.orders_enriched, model.items_with_orders):
+    with cached(model.orders_enriched, model.items_with_orders) as shared:
+        for df in shared:
+            df.write.format("noop").mode("overwrite").save()
         data = job_datasets(model)
-        write_enriched_parquet(data["orders_enriched"], _join(output, "orders_enriched"))
-        write_csv_report(data["orphan_items"], _join(output, "orphan_items"))
-        for name in SUMMARY_REPORTS:
-            write_csv_report(data[name], _join(output, JOB_DATASETS[name]))
-        for name in REJECTED.values():
-            write_parquet(data[name], _join(output, JOB_DATASETS[name]))
-        write_parquet(data["returns_enriched"], _join(output, "returns_enriched"))
+        writes = [
+            (write_enriched_parquet, data["orders_enriched"], "orders_enriched"),
+            (write_csv_report, data["orphan_items"], "orphan_items"),
+            *[(write_csv_report, data[n], JOB_DATASETS[n]) for n in SUMMARY_REPORTS],
+            *[(write_parquet, data[n], JOB_DATASETS[n]) for n in REJECTED.values()],
+            (write_parquet, data["returns_enriched"], "returns_enriched"),
+        ]
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+            futures = [pool.submit(w, df, _join(output, sub)) for w, df, sub in writes]
+            for f in futures:
+                f.result()
 
 
 def read_published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
