@@ -234,55 +234,94 @@ def csv_scan_summary(spec, stored: DataFrame, read_back: DataFrame) -> DataFrame
     )
 
 
+def _metrics(df: DataFrame, source: str, **metrics) -> DataFrame:
+    """Several counts of ``df`` in one aggregate, as (source, metric, value) rows."""
+    wide = df.agg(*[m.alias(k) for k, m in metrics.items()])
+    return _union(
+        [
+            wide.select(F.lit(source).alias("source"), F.lit(k).alias("metric"), F.col(k).alias("value"))
+            for k in metrics
+        ]
+    )
+
+
+def _rows_where(cond) -> F.Column:
+    return F.count(F.when(cond, F.lit(1)))
+
+
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Per source, the defects the job absorbs."""
+    """Per source, the defects the job absorbs, from one aggregate per table.
+
+    ``duplicate_rows`` compares the rows entering de-duplication with the rows
+    left; ``missing_key_rows`` counts cleaned rows without their key (orders:
+    de-duplicated typed rows dropped for a missing key); ``null_date_rows``
+    counts cleaned rows whose date did not parse; ``orphan_rows`` counts
+    orders of unknown customers, orphan lines and orphan returns.
+    """
     m = OrderModel.from_location(spark, location)
-    cust, orders, items, rets = (
-        CUSTOMERS.name,
-        ORDERS.name,
-        ORDER_ITEMS.name,
-        RETURNS.name,
-    )
+    cust, orders, items, rets = CUSTOMERS.name, ORDERS.name, ORDER_ITEMS.name, RETURNS.name
     parts = []
     for spec in SOURCES.values():
-        raw = m.raw[spec.name]
-        parts.append(_count(raw, spec.name, "raw_rows"))
-        parts.append(_count(raw.where(failure(spec)), spec.name, "rejected_rows"))
-    dedup = _pivot(_union(_dedup_counts(m)), ["rows_before", "rows_after"])
-    parts.append(
-        dedup.select(
-            "source",
-            F.lit("duplicate_rows").alias("metric"),
-            (F.col("rows_before") - F.col("rows_after")).alias("value"),
+        parts.append(
+            _metrics(
+                m.raw[spec.name],
+                spec.name,
+                raw_rows=F.count(F.lit(1)),
+                rejected_rows=_rows_where(failure(spec)),
+            )
         )
-    )
+    keys_missing = F.col("order_id").isNull() | F.col("customer_id").isNull()
+    order_date = export_date(F.col("order_date"))
     parts += [
-        _count(m.customers_clean.where(F.col("customer_id").isNull()), cust, "missing_key_rows"),
-        _count(m.orders_missing_keys, orders, "missing_key_rows"),
-        _count(m.order_items_clean.where(F.col("order_id").isNull()), items, "missing_key_rows"),
-        _count(m.returns_clean.where(F.col("order_id").isNull()), rets, "missing_key_rows"),
-        _count(m.customers_clean.where(F.col("signup_date").isNull()), cust, "null_date_rows"),
-        _count(m.orders_clean.where(F.col("order_date").isNull()), orders, "null_date_rows"),
-        _count(m.returns_clean.where(F.col("return_date").isNull()), rets, "null_date_rows"),
+        _metrics(
+            m.customers_clean,
+            cust,
+            _after=F.count(F.lit(1)),
+            missing_key_rows=_rows_where(F.col("customer_id").isNull()),
+            null_date_rows=_rows_where(F.col("signup_date").isNull()),
+        ),
+        _metrics(
+            m.orders_deduped,
+            orders,
+            _after=F.count(F.lit(1)),
+            missing_key_rows=_rows_where(keys_missing),
+            null_date_rows=_rows_where(~keys_missing & order_date.isNull()),
+        ),
+        _metrics(
+            m.order_items_clean,
+            items,
+            _after=F.count(F.lit(1)),
+            missing_key_rows=_rows_where(F.col("order_id").isNull()),
+        ),
+        _metrics(
+            m.returns_clean,
+            rets,
+            _after=F.count(F.lit(1)),
+            missing_key_rows=_rows_where(F.col("order_id").isNull()),
+            null_date_rows=_rows_where(F.col("return_date").isNull()),
+        ),
         _count(
-            unmatched(m.orders_clean, m.clean_customer_ids, "customer_id"),
+            unmatched(m.orders_clean, m.clean_customer_ids, "customer_id", m.hot_customers),
             orders,
             "orphan_rows",
         ),
         _count(m.orphan_items, items, "orphan_rows"),
-        _count(
-            unmatched(m.returns_clean, m.clean_order_ids, "order_id"), rets, "orphan_rows"
-        ),
+        _count(unmatched(m.returns_clean, m.clean_order_ids, "order_id"), rets, "orphan_rows"),
     ]
-    metrics = [
+    wide = _pivot(
+        _union(parts),
+        ["raw_rows", "rejected_rows", "_after", "missing_key_rows", "null_date_rows", "orphan_rows"],
+    )
+    # Rows entering de-duplication are the typed rows (all rows for customers).
+    return wide.select(
+        "source",
         "raw_rows",
         "rejected_rows",
-        "duplicate_rows",
+        (F.col("raw_rows") - F.col("rejected_rows") - F.col("_after")).alias("duplicate_rows"),
         "missing_key_rows",
         "null_date_rows",
         "orphan_rows",
-    ]
-    return _pivot(_union(parts), metrics)
+    )
 
 
 __all__ = [
