@@ -235,13 +235,9 @@ def csv_scan_summary(spec, stored: DataFrame, read_back: DataFrame) -> DataFrame
 
 
 def _metrics(df: DataFrame, source: str, **metrics) -> DataFrame:
-    """Several counts of ``df`` in one aggregate, as (source, metric, value) rows."""
-    wide = df.agg(*[m.alias(k) for k, m in metrics.items()])
-    return _union(
-        [
-            wide.select(F.lit(source).alias("source"), F.lit(k).alias("metric"), F.col(k).alias("value"))
-            for k in metrics
-        ]
+    """Several counts of ``df`` in one aggregate: one row, a column per metric."""
+    return df.agg(*[m.alias(k) for k, m in metrics.items()]).withColumn(
+        "source", F.lit(source)
     )
 
 
@@ -300,17 +296,22 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
             missing_key_rows=_rows_where(F.col("order_id").isNull()),
             null_date_rows=_rows_where(F.col("return_date").isNull()),
         ),
-        _count(
+        _metrics(
             unmatched(m.orders_clean, m.clean_customer_ids, "customer_id", m.hot_customers),
             orders,
-            "orphan_rows",
+            orphan_rows=F.count(F.lit(1)),
+        ),
+        _metrics(m.orphan_items, items, orphan_rows=F.count(F.lit(1))),
+        _metrics(
+            unmatched(m.returns_clean, m.clean_order_ids, "order_id"),
+            rets,
+            orphan_rows=F.count(F.lit(1)),
         ),
-        _count(m.orphan_items, items, "orphan_rows"),
-        _count(unmatched(m.returns_clean, m.clean_order_ids, "order_id"), rets, "orphan_rows"),
     ]
-    wide = _pivot(
-        _union(parts),
-        ["raw_rows", "rejected_rows", "_after", "missing_key_rows", "null_date_rows", "orphan_rows"],
+    metrics = ["raw_rows", "rejected_rows", "_after", "missing_key_rows", "null_date_rows", "orphan_rows"]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    wide = merged.groupBy("source").agg(
+        *[F.max(F.col(k)).cast("bigint").alias(k) for k in metrics]
     )
     # Rows entering de-duplication are the typed rows (all rows for customers).
     return wide.select(
