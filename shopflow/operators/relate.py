@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import exact, exact_net, to_double
-from shopflow.operators.skew import salted_join
+from shopflow.operators.skew import SALT, salted_join
 
 ORDER_COLUMNS = [
     "order_id",
@@ -57,17 +57,33 @@ def unmatched(
 ) -> DataFrame:
     """Rows of ``rows`` whose ``key`` equals no ``key`` of ``parents``.
 
-    Rows with a NULL key can never match; they bypass the join entirely, so a
-    large share of NULL keys never piles up in one shuffle partition. The key
-    comes first in the result, followed by the other columns of ``rows``.
-    Rows of ``hot`` keys are salted across partitions.
+    One left-anti join on (key, salt). Rows with a NULL key can never match;
+    they get salts of their own (disjoint from every parent's), so a large
+    share of NULL keys spreads over many partitions instead of piling into
+    one. Rows of ``hot`` keys are salted too, their parents repeated once per
+    salt. The key comes first in the result, then the other columns of
+    ``rows``.
     """
     others = [c for c in rows.columns if c != key]
-    keyed = rows.where(F.col(key).isNotNull())
-    missing = rows.where(F.col(key).isNull()).select(key, *others)
-    anti = salted_join(keyed, parents.select(key), key, "left_anti", hot or [])
-    anti = anti.select(key, *others)
-    return anti.unionByName(missing)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n))
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False)) if hot else F.lit(False)
+    salt = (
+        F.when(F.col(key).isNull(), spread + F.lit(n))
+        .when(is_hot, spread)
+        .otherwise(F.lit(-1))
+    )
+    left = rows.withColumns({"_key": F.coalesce(F.col(key), F.lit("")), SALT: salt})
+    parent_keys = parents.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"),
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
+                F.array(F.lit(-1))
+            )
+        ).alias(SALT),
+    )
+    anti = left.join(parent_keys, ["_key", SALT], "left_anti")
+    return anti.select(key, *others)
 
 
 def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -85,19 +85,37 @@ def quantity_parsing(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _texts_by_column(
+    spark: SparkSession, location: str, fields
+) -> dict[str, DataFrame]:
+    """Per source table: (column_name, raw_text, raw_rows) for the listed
+    columns, from one scan of the table."""
+    by_table: dict[str, list[str]] = {}
+    specs = {}
+    for spec, column in fields:
+        by_table.setdefault(spec.name, []).append(column)
+        specs[spec.name] = spec
+    out = {}
+    for name, columns in by_table.items():
+        raw = read_export(spark, location, specs[name]).select(*columns)
+        long = raw.unpivot([], columns, "column_name", "raw_text")
+        out[name] = long.groupBy("column_name", "raw_text").agg(
+            F.count(F.lit(1)).alias("raw_rows")
+        )
+    return out
+
+
 def amount_parsing(spark: SparkSession, location: str) -> DataFrame:
     """Every distinct raw money or percent text per column, with its reading."""
     frames = []
-    for spec, column in AMOUNT_FIELDS:
-        raw = read_export(spark, location, spec)
-        counted = raw.groupBy(column).agg(F.count(F.lit(1)).alias("raw_rows"))
-        value = amount_value(F.col(column))
+    for counted in _texts_by_column(spark, location, AMOUNT_FIELDS).values():
+        value = amount_value(F.col("raw_text"))
         frames.append(
             counted.select(
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("raw_text"),
+                "column_name",
+                "raw_text",
                 value.alias("value"),
-                parse_failed(F.col(column), value).alias("rejected"),
+                parse_failed(F.col("raw_text"), value).alias("rejected"),
                 "raw_rows",
             )
         )
@@ -106,18 +124,15 @@ def amount_parsing(spark: SparkSession, location: str) -> DataFrame:
 
 def date_normalization(spark: SparkSession, location: str) -> DataFrame:
     """Every distinct raw date text per column, with the date it reads as."""
-    frames = []
-    for spec, column in DATE_FIELDS:
-        raw = read_export(spark, location, spec)
-        counted = raw.groupBy(column).agg(F.count(F.lit(1)).alias("raw_rows"))
-        frames.append(
-            counted.select(
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("raw_text"),
-                export_date(F.col(column)).alias("parsed"),
-                "raw_rows",
-            )
+    frames = [
+        counted.select(
+            "column_name",
+            "raw_text",
+            export_date(F.col("raw_text")).alias("parsed"),
+            "raw_rows",
         )
+        for counted in _texts_by_column(spark, location, DATE_FIELDS).values()
+    ]
     return _union(frames)
 
 
@@ -172,38 +187,31 @@ def _dedup_inputs(model: OrderModel) -> dict[str, DataFrame]:
     }
 
 
-def _count(df: DataFrame, source: str, metric: str) -> DataFrame:
-    """One (source, metric, value) row holding the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(source).alias("source"), F.lit(metric).alias("metric"), "value"
-    )
-
-
-def _pivot(long: DataFrame, metrics: list[str]) -> DataFrame:
-    """(source, metric, value) rows as one row per source, a column per metric."""
-    return long.groupBy("source").agg(
-        *[
-            F.max(F.when(F.col("metric") == F.lit(k), F.col("value")))
-            .cast("bigint")
-            .alias(k)
-            for k in metrics
-        ]
-    )
-
-
 def _dedup_counts(model: OrderModel) -> list[DataFrame]:
+    """Per source, rows entering de-duplication and distinct rows, in one pass:
+    rows are grouped once by all columns and the groups are then counted."""
     frames = []
     for name, df in _dedup_inputs(model).items():
-        frames.append(_count(df, name, "rows_before"))
-        frames.append(_count(df.distinct(), name, "rows_after"))
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        frames.append(
+            groups.agg(
+                F.sum("_copies").alias("rows_before"),
+                F.count(F.lit(1)).alias("rows_after"),
+            ).withColumn("source", F.lit(name))
+        )
     return frames
 
 
 def duplicate_rows_removed(spark: SparkSession, location: str) -> DataFrame:
     """Per source: rows entering de-duplication, rows left, rows removed."""
     model = OrderModel.from_location(spark, location)
-    wide = _pivot(_union(_dedup_counts(model)), ["rows_before", "rows_after"])
-    return wide.withColumn("removed", F.col("rows_before") - F.col("rows_after"))
+    counts = reduce(lambda a, b: a.unionByName(b), _dedup_counts(model))
+    return counts.select(
+        "source",
+        F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.col("rows_after").cast("bigint"),
+        (F.coalesce(F.col("rows_before"), F.lit(0)) - F.col("rows_after")).cast("bigint").alias("removed"),
+    )
 
 
 def csv_scan_summary(spec, stored: DataFrame, read_back: DataFrame) -> DataFrame:
