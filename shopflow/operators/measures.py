@@ -80,6 +80,49 @@ def rank_desc_within(
     )
 
 
+def previous_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    slices: int | None = None,
+) -> DataFrame:
+    """``lag(value)`` within each ``group`` in ``order`` (a total order within
+    the group), without holding a whole group in one task.
+
+    Rows are range-partitioned on (group, order) into slices and stored once
+    (see :func:`rank_desc_within`). Inside a slice the previous row is a plain
+    lag; the first row of a group in a slice takes the last value of the same
+    group's nearest earlier slice, from a table with one row per (group,
+    slice).
+    """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group, order = list(group), list(order)
+    tagged = durable(
+        df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id()),
+        "lag_slices",
+    )
+    within = Window.partitionBy("_slice", *group).orderBy(*order)
+    local = tagged.withColumns(
+        {out: F.lag(value).over(within), "_first": F.row_number().over(within) == 1}
+    )
+    lasts = tagged.groupBy(*group, "_slice").agg(
+        F.max_by(value, F.struct(*order)).alias("_last")
+    )
+    carried = lasts.withColumn(
+        "_carried", F.lag("_last").over(Window.partitionBy(*group).orderBy("_slice"))
+    ).drop("_last")
+    l, r = local.alias("l"), carried.alias("r")
+    cond = _null_safe_on(l, r, group) & (l["_slice"] == r["_slice"])
+    joined = l.join(r, cond, "inner")
+    return joined.select(
+        *[l[c] for c in df.columns],
+        F.when(l["_first"], r["_carried"]).otherwise(l[out]).alias(out),
+    )
+
+
 def trailing_day_sum(
     daily: DataFrame,
     entity: str,

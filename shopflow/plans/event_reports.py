@@ -7,9 +7,10 @@ epoch seconds so that the session time zone does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.measures import previous_within
 from shopflow.plans.model import OrderModel
 from shopflow.sources.raw import read_table
 from shopflow.specs import STATUS_EVENTS_SCHEMA, STATUS_EVENTS_TABLE
@@ -69,15 +70,17 @@ def status_transitions(spark: SparkSession, location: str) -> DataFrame:
     id); every pair of consecutive events is one transition from the first
     status to the second. Flows outside the usual life cycle (a delivery
     followed by a cancellation, a status repeated) show up as rare pairs. The
-    window holds one order's events, so its size is bounded by the order's
-    life cycle, not by the feed.
+    previous event is found on range slices of the feed, so even an order
+    with a huge number of events is spread over many tasks.
     """
-    ev = distinct_events(read_status_events(spark, location))
-    order = Window.partitionBy("order_id").orderBy("event_time", "event_id")
-    pairs = ev.select(
-        "order_id",
-        F.lag("status").over(order).alias("from_status"),
-        F.col("status").alias("to_status"),
+    ev = distinct_events(read_status_events(spark, location)).select(
+        "order_id", "event_time", "event_id", "status"
+    )
+    with_prev = previous_within(
+        ev, ["order_id"], ["event_time", "event_id"], "status", "from_status"
+    )
+    pairs = with_prev.select(
+        "order_id", "from_status", F.col("status").alias("to_status")
     ).where(F.col("from_status").isNotNull())
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),

@@ -75,3 +75,18 @@ def test_salted_join_equals_plain_join(spark):
             map(tuple, salted_join(left, right, "customer_id", how, hot, 8).collect()), key=str
         )
         assert salted == plain, how
+
+
+def test_previous_within_matches_lag_with_hot_group(spark):
+    from shopflow.operators.measures import previous_within
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(2000):
+        # One order holds most events; made-up statuses and times.
+        order = "hot" if i % 5 else f"o{i % 13}"
+        rows.append((order, rng.randint(0, 500), i, rng.choice(["placed", "paid", "shipped"])))
+    df = spark.createDataFrame(rows, "o string, t int, e int, s string")
+    got = previous_within(df, ["o"], ["t", "e"], "s", "prev", slices=16)
+    want = df.withColumn("prev", F.lag("s").over(Window.partitionBy("o").orderBy("t", "e")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
