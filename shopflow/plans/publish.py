@@ -145,6 +145,21 @@ def job_datasets(model: OrderModel) -> dict[str, DataFrame]:
     return out
 
 
+def run_writes(writes, concurrent_writes: int = 4) -> None:
+    """Run independent ``(writer, frame, path)`` writes from a thread pool;
+    the first failure is raised once all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        futures = [pool.submit(w, df, path) for w, df, path in writes]
+        for f in futures:
+            f.result()
+
+
+def fill(frames) -> None:
+    """Compute cached frames once, before several jobs read them."""
+    for df in frames:
+        df.write.format("noop").mode("overwrite").save()
+
+
 def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
     """Write every dataset of the job under ``output``, replacing earlier runs.
 
@@ -155,8 +170,7 @@ def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
     idle while large ones run.
     """
     with cached(model.orders_enriched, model.items_with_orders) as shared:
-        for df in shared:
-            df.write.format("noop").mode("overwrite").save()
+        fill(shared)
         data = job_datasets(model)
         writes = [
             (write_enriched_parquet, data["orders_enriched"], "orders_enriched"),
@@ -165,10 +179,7 @@ def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
             *[(write_parquet, data[n], JOB_DATASETS[n]) for n in REJECTED.values()],
             (write_parquet, data["returns_enriched"], "returns_enriched"),
         ]
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-            futures = [pool.submit(w, df, _join(output, sub)) for w, df, sub in writes]
-            for f in futures:
-                f.result()
+        run_writes([(w, df, _join(output, sub)) for w, df, sub in writes], concurrent_writes)
 
 
 def read_published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
@@ -251,11 +262,12 @@ def summary_csv_reports(spark: SparkSession, location: str) -> DataFrame:
     """Publish the six summary reports as CSV folders and read them back."""
     base = work_location(spark, "summary")
     model = OrderModel.from_location(spark, location)
+    with cached(model.orders_enriched, model.items_with_orders) as shared:
+        fill(shared)
+        run_writes([(write_csv_report, model.table(n), _join(base, n)) for n in SUMMARY_REPORTS])
     frames = []
     for name in SUMMARY_REPORTS:
-        path = _join(base, name)
-        write_csv_report(model.table(name), path)
-        back = read_csv_report(spark, path)
+        back = read_csv_report(spark, _join(base, name))
         frames.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("report"), "rows", F.lit(",".join(back.columns)).alias("header")
