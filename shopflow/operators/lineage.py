@@ -34,4 +34,4 @@ def durable(df: DataFrame, name: str = "durable") -> DataFrame:
     spark = df.sparkSession
     path = work_location(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans.model import OrderModel
-from shopflow.plans.publish import dataset_row_counts, publish
+from shopflow.plans.publish import dataset_row_counts, publish, published_schemas
 from shopflow.specs import SOURCES
 from shopflow.streaming.common import (
     batch_writer,
@@ -70,5 +70,6 @@ def run_incremental_etl(
     """
     raw_store, checkpoint = _sub(work, "raw"), _sub(work, "checkpoints")
     ingest_arrivals(spark, arrivals, raw_store, checkpoint, fmt)
-    publish(OrderModel(stored_exports(spark, raw_store)), output)
-    return dataset_row_counts(spark, output)
+    model = OrderModel(stored_exports(spark, raw_store))
+    publish(model, output)
+    return dataset_row_counts(spark, output, published_schemas(model))

@@ -81,9 +81,15 @@ def write_enriched_parquet(orders_enriched: DataFrame, path: str) -> None:
     )
 
 
-def read_enriched_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Published enriched orders with their two partition columns."""
-    df = spark.read.parquet(path)
+def read_enriched_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Published enriched orders with their two partition columns.
+
+    ``schema`` (data and partition columns) lets an empty output read back.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
     data = [c for c in df.columns if c not in PARTITION_COLUMNS]
     return df.select(*data, *[F.col(c).cast("int").alias(c) for c in PARTITION_COLUMNS])
 
@@ -182,24 +188,51 @@ def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
         run_writes([(w, df, _join(output, sub)) for w, df, sub in writes], concurrent_writes)
 
 
-def read_published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """Every published dataset read back from ``output``."""
-    back = {"orders_enriched": read_enriched_parquet(spark, _join(output, "orders_enriched"))}
-    back["orphan_items"] = read_csv_report(spark, _join(output, "orphan_items"))
-    for name in SUMMARY_REPORTS:
-        back[name] = read_csv_report(spark, _join(output, JOB_DATASETS[name]))
+def published_schemas(model: OrderModel) -> dict[str, T.StructType]:
+    """The schema of every published dataset, as written."""
+    schemas = {name: df.schema for name, df in job_datasets(model).items()}
+    enriched = with_partition_columns(model.orders_enriched).schema
+    schemas["orders_enriched"] = enriched
+    return schemas
+
+
+def read_published(
+    spark: SparkSession, output: str, schemas: dict[str, T.StructType] | None = None
+) -> dict[str, DataFrame]:
+    """Every published dataset read back from ``output``.
+
+    With ``schemas`` (see :func:`published_schemas`) the files are read with
+    their known columns, which also reads back empty outputs.
+    """
+    schemas = schemas or {}
+
+    def parquet(name: str) -> DataFrame:
+        reader = spark.read
+        if name in schemas:
+            reader = reader.schema(schemas[name])
+        return reader.parquet(_join(output, JOB_DATASETS[name]))
+
+    back = {
+        "orders_enriched": read_enriched_parquet(
+            spark, _join(output, "orders_enriched"), schemas.get("orders_enriched")
+        )
+    }
+    for name in ["orphan_items", *SUMMARY_REPORTS]:
+        back[name] = read_csv_report(spark, _join(output, JOB_DATASETS[name]), schemas.get(name))
     for name in list(REJECTED.values()) + ["returns_enriched"]:
-        back[name] = spark.read.parquet(_join(output, JOB_DATASETS[name]))
+        back[name] = parquet(name)
     return back
 
 
-def dataset_row_counts(spark: SparkSession, output: str) -> DataFrame:
+def dataset_row_counts(
+    spark: SparkSession, output: str, schemas: dict[str, T.StructType] | None = None
+) -> DataFrame:
     """One row per published dataset with the number of rows read back."""
     frames = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), "rows"
         )
-        for name, df in read_published(spark, output).items()
+        for name, df in read_published(spark, output, schemas).items()
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -232,7 +265,7 @@ def run_order_etl(
     """
     model = OrderModel(read_inputs(spark, input_location, input_format))
     publish(model, output_location)
-    return dataset_row_counts(spark, output_location)
+    return dataset_row_counts(spark, output_location, published_schemas(model))
 
 
 # -- registered reports ---------------------------------------------------------------
@@ -244,7 +277,8 @@ def order_etl_job(spark: SparkSession, location: str) -> DataFrame:
 def enriched_orders_parquet_at(model: OrderModel, path: str) -> DataFrame:
     """Publish the model's enriched orders to ``path`` and read them back."""
     write_enriched_parquet(model.orders_enriched, path)
-    return read_enriched_parquet(model.orders_enriched.sparkSession, path)
+    schema = with_partition_columns(model.orders_enriched).schema
+    return read_enriched_parquet(model.orders_enriched.sparkSession, path, schema)
 
 
 def enriched_orders_parquet(spark: SparkSession, location: str) -> DataFrame:
@@ -291,8 +325,9 @@ def rejected_rows_publish(spark: SparkSession, location: str) -> DataFrame:
     frames = []
     for source, name in REJECTED.items():
         path = _join(base, name)
-        write_parquet(getattr(model, name), path)
-        back = spark.read.parquet(path)
+        rows = getattr(model, name)
+        write_parquet(rows, path)
+        back = spark.read.schema(rows.schema).parquet(path)
         frames.append(
             back.agg(
                 F.count(F.lit(1)).alias("rows"), padded_values(back).alias("padded_values")
@@ -304,5 +339,6 @@ def rejected_rows_publish(spark: SparkSession, location: str) -> DataFrame:
 def returns_enriched_publish(spark: SparkSession, location: str) -> DataFrame:
     """Publish enriched returns with the over-refund flag and read them back."""
     path = work_location(spark, "returns_enriched")
-    write_parquet(OrderModel.from_location(spark, location).returns_enriched, path)
-    return spark.read.parquet(path)
+    rows = OrderModel.from_location(spark, location).returns_enriched
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -116,3 +116,18 @@ def test_caches_released_when_a_write_fails(spark, folder):
         pub.publish(model, os.path.join(blocker, "out"))
     assert not model.orders_enriched.is_cached
     assert not model.items_with_orders.is_cached
+
+
+def test_header_only_exports_give_empty_outputs(spark, folder):
+    stored = os.path.join(folder, "empty_exports")
+    for name, spec in SOURCES.items():
+        path = os.path.join(stored, name)
+        os.makedirs(path)
+        with open(os.path.join(path, "part-0.csv"), "w") as fh:
+            fh.write(",".join(spec.names) + "\n")
+    counts = {
+        r.dataset: r.rows
+        for r in pub.run_order_etl(spark, stored, os.path.join(folder, "out"), "csv").collect()
+    }
+    assert set(counts) == set(pub.JOB_DATASETS)
+    assert all(v == 0 for v in counts.values())
