@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators.lineage import work_location
 from shopflow.plans.model import OrderModel
-from shopflow.sources.raw import read_csv_export, read_exports
+from shopflow.sources.raw import RAW_TEXT_WRITE_OPTIONS, read_csv_export, read_exports
 from shopflow.specs import SOURCES
 
 SUMMARY_REPORTS = (
@@ -101,13 +101,19 @@ def partition_counts(published: DataFrame) -> DataFrame:
 
 # -- CSV and Parquet side outputs ------------------------------------------------
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """A headered CSV folder replacing earlier contents; NULL is an empty field."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """A headered CSV folder replacing earlier contents; NULL is an empty field.
+
+    Text is written as it is: padding is kept, so a tier spelled ``gold `` is
+    not published as ``gold``.
+    """
+    df.write.mode("overwrite").options(**RAW_TEXT_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | None = None):
-    """A headered CSV folder read back, with ``schema`` or all text."""
-    reader = spark.read.option("header", "true")
+    """A headered CSV folder read back, with ``schema`` or all text, padding kept."""
+    reader = spark.read.options(
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -131,3 +131,11 @@ def test_header_only_exports_give_empty_outputs(spark, folder):
     }
     assert set(counts) == set(pub.JOB_DATASETS)
     assert all(v == 0 for v in counts.values())
+
+
+def test_csv_reports_keep_padded_text(spark, folder):
+    df = spark.createDataFrame([("gold ", 1), ("gold", 2), (None, 3)], "customer_tier string, n int")
+    path = os.path.join(folder, "tiers")
+    pub.write_csv_report(df, path)
+    back = pub.read_csv_report(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
