@@ -45,6 +45,20 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def each_batch_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch function that reads its batch more than once: the
+    batch is computed once and kept for the duration of the call."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop; resumable from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

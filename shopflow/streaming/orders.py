@@ -26,6 +26,7 @@ from shopflow.sources.ingest import rejected_rows, typed_rows
 from shopflow.specs import ORDER_ITEMS, ORDERS
 from shopflow.streaming.common import (
     batch_writer,
+    each_batch_once,
     export_stream,
     read_batches,
     run_until_caught_up,
@@ -52,7 +53,7 @@ def ingest_orders(
         write_clean(typed_rows(batch, ORDERS), batch_id)
         write_rejected(rejected_rows(batch, ORDERS), batch_id)
 
-    run_until_caught_up(raw.writeStream.foreachBatch(route), checkpoint)
+    run_until_caught_up(raw.writeStream.foreachBatch(each_batch_once(route)), checkpoint)
 
 
 def read_typed_orders(spark: SparkSession, clean_sink: str) -> DataFrame:
