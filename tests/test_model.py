@@ -173,3 +173,30 @@ def test_dates_parsed(model):
     assert c2.customer_tier == "silver"
     o6 = model.orders_clean.where("order_id = 'O6'").first()
     assert o6.order_date is None
+
+
+def test_case_variants_survive_and_multiply_orders(spark):
+    # Made-up rows: one customer exported twice with different tier case.
+    customers = [
+        ("C5", "2023-01-01", "Kenya", "Gold", "c5@example.com"),
+        ("C5", "2023-01-01", "Kenya", "gold", "c5@example.com"),
+    ]
+    orders = [("O50", "C5", "2024-01-03", "completed", "10.00", "0")]
+    items = [
+        ("I50", "O50", "P1", "1", "4.00", "books"),
+        ("I51", "O50", "P2", "1", "6.00", "toys"),
+    ]
+    returns = [("R50", "O50", "2024-01-05", "damaged", "10.00")]
+    m = OrderModel(
+        {
+            CUSTOMERS.name: spark.createDataFrame(customers, CUSTOMERS.text_schema()),
+            ORDERS.name: spark.createDataFrame(orders, ORDERS.text_schema()),
+            ORDER_ITEMS.name: spark.createDataFrame(items, ORDER_ITEMS.text_schema()),
+            RETURNS.name: spark.createDataFrame(returns, RETURNS.text_schema()),
+        }
+    )
+    assert m.customers_clean.count() == 2
+    assert m.orders_enriched.count() == 2
+    by_cat = {r.category: (r.total_orders, r.returned_orders) for r in m.return_rate_by_category.collect()}
+    assert by_cat == {"books": (1, 1), "toys": (1, 1)}
+    assert [tuple(r) for r in m.top_refund_customers.collect()] == [("C5", 20.0)]
