@@ -59,12 +59,16 @@ def each_batch_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFr
     return run
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived, then stop; resumable from ``checkpoint``."""
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Process everything that has arrived, then stop; resumable from ``checkpoint``.
+
+    Returns the number of input rows this run processed.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None):
