@@ -3,7 +3,7 @@
 ``OrderModel`` holds the raw exports and derives every table of the model on
 first use, so each table is one lazy DataFrame that shares its upstream plan
 with the others. Spark jobs run while building are the search for hot customer
-ids (on a sample of the order keys) and the stored range slices of the
+ids (one frequent-items pass over the order keys) and the stored range slices of the
 country ranking.
 """
 
