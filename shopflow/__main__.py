@@ -1,6 +1,6 @@
 """Command line for the batch job.
 
-    spark-submit --py-files shopflow.zip -m shopflow INPUT OUTPUT [--format csv]
+    spark-submit --py-files shopflow.zip shopflow/__main__.py INPUT OUTPUT [--format csv]
     python -m shopflow INPUT OUTPUT [--format parquet|csv]
 
 INPUT holds the four raw exports (Parquet tables ``<name>.parquet`` or headered
