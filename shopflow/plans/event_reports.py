@@ -112,3 +112,37 @@ def feed_order_coverage(spark: SparkSession, location: str) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
         )
     )
+
+
+def return_lag_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Days from delivery to return, per channel of the delivery event.
+
+    An order's delivery is its earliest ``delivered`` event (ties by event id);
+    its channel is that event's channel (NULL is its own group). Each cleaned
+    return with a date is paired with its order's delivery; ``days`` is the
+    return day minus the UTC delivery day, negative when the return is dated
+    first.
+    """
+    ev = distinct_events(read_status_events(spark, location))
+    first = F.struct("event_time", "event_id")
+    delivered = (
+        ev.where(F.col("status") == "delivered")
+        .groupBy("order_id")
+        .agg(
+            F.min("event_time").alias("delivered_at"),
+            F.min_by("channel", first).alias("channel"),
+        )
+    )
+    returns = OrderModel.from_location(spark, location).returns_clean.where(
+        F.col("order_id").isNotNull() & F.col("return_date").isNotNull()
+    )
+    pairs = returns.join(delivered, "order_id", "inner").withColumn(
+        "days", F.datediff("return_date", utc_day(F.col("delivered_at")))
+    )
+    return pairs.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+        F.avg(F.col("days").cast("double")).alias("avg_days"),
+        F.count(F.when(F.col("days") < 0, F.lit(1))).alias("before_delivery"),
+    )

@@ -700,6 +700,22 @@ FROM {_EVENTS} e
 WHERE NOT EXISTS (SELECT 1 FROM orders_clean o WHERE o.order_id = e.order_id)"""
 )
 
+RETURN_LAG_BY_CHANNEL_SQL = _q(
+    f"""SELECT d.channel, count(*) AS returns,
+  CAST(min(r.return_date - CAST(timezone('UTC', d.delivered_at) AS DATE)) AS INTEGER) AS min_days,
+  CAST(max(r.return_date - CAST(timezone('UTC', d.delivered_at) AS DATE)) AS INTEGER) AS max_days,
+  avg(CAST(r.return_date - CAST(timezone('UTC', d.delivered_at) AS DATE) AS DOUBLE)) AS avg_days,
+  count(*) FILTER (WHERE r.return_date < CAST(timezone('UTC', d.delivered_at) AS DATE))
+    AS before_delivery
+FROM returns_clean r
+JOIN (SELECT order_id, min(event_time) AS delivered_at,
+             arg_min(channel, (event_time, event_id)) AS channel
+      FROM {_EVENTS} WHERE status = 'delivered' GROUP BY order_id) d
+  ON r.order_id = d.order_id
+WHERE r.return_date IS NOT NULL
+GROUP BY d.channel"""
+)
+
 APPROX_TOP_PRODUCTS_SQL = _q(
     """SELECT product_id, count(*) AS lines,
   CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM items_clean) AS share
@@ -770,6 +786,7 @@ ORACLE_SQL: dict[str, str] = {
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
     "status_transitions": STATUS_TRANSITIONS_SQL,
     "feed_order_coverage": FEED_ORDER_COVERAGE_SQL,
+    "return_lag_by_channel": RETURN_LAG_BY_CHANNEL_SQL,
     "order_etl_job": ORDER_ETL_JOB_SQL,
     "enriched_orders_parquet": ENRICHED_ORDERS_PARQUET_SQL,
     "enriched_partition_counts": ENRICHED_PARTITION_COUNTS_SQL,
