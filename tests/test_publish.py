@@ -139,3 +139,16 @@ def test_csv_reports_keep_padded_text(spark, folder):
     pub.write_csv_report(df, path)
     back = pub.read_csv_report(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_csv_scan_summary_counts_empty_strings_read_as_null(spark, folder):
+    from shopflow.plans.ingest_reports import csv_scan_summary
+
+    spec = SOURCES["order_returns"]
+    # Made-up returns with an empty date, an empty refund and a real NULL.
+    rows = [("R1", "O1", "", "damaged", "1.00"), ("R2", "O2", "2024-01-01", None, "")]
+    stored = spark.createDataFrame(rows, spec.text_schema())
+    path = os.path.join(folder, "returns_csv")
+    write_csv_export(stored, path)
+    out = csv_scan_summary(spec, stored, read_csv_export(spark, path, spec)).first()
+    assert (out.source, out.rows, out.empty_to_null) == ("order_returns", 2, 2)

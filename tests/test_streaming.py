@@ -176,3 +176,37 @@ def test_category_revenue_waits_for_orders(spark):
     assert _rows(sor.category_revenue_view(spark, f"{work}/sink")) == _rows(
         _batch_model(spark).category_revenue_share
     )
+
+
+def test_order_ingest_from_csv_exports_keeps_raw_text(spark):
+    from shopflow.sources.raw import write_csv_export
+
+    work = tempfile.mkdtemp(prefix="shopflow-stream-")
+    landing = os.path.join(work, "landing")
+    # Made-up export rows; one has a padded amount, one a failing amount.
+    batches = [
+        [("O1", "C1", "2024-01-01", "completed", " 12.50 ", "0")],
+        [("O2", "C2", "2024-01-02", "shipped", "N/A", "5"), ("O3", "C2", "", "shipped", "7", "")],
+    ]
+    for k, rows in enumerate(batches):
+        write_csv_export(
+            spark.createDataFrame(rows, ORDERS.text_schema()), os.path.join(landing, f"export-{k}")
+        )
+        sor.ingest_orders(
+            spark,
+            os.path.join(landing, "export-*", "*.csv"),
+            f"{work}/clean",
+            f"{work}/bad",
+            f"{work}/ck",
+            fmt="csv",
+        )
+    clean = _rows(sor.read_typed_orders(spark, f"{work}/clean"))
+    assert clean == sorted(
+        [
+            ("O1", "C1", "2024-01-01", "completed", 12.5, 0.0),
+            ("O3", "C2", None, "shipped", 7.0, None),
+        ],
+        key=str,
+    )
+    bad = spark.read.parquet(f"{work}/bad").drop("batch_id").collect()
+    assert [tuple(r) for r in bad] == [("O2", "C2", "2024-01-02", "shipped", "N/A", "5")]
