@@ -25,6 +25,7 @@ from shopflow.operators.relate import enrich_orders
 from shopflow.sources.ingest import rejected_rows, typed_rows
 from shopflow.specs import ORDER_ITEMS, ORDERS
 from shopflow.streaming.common import (
+    BATCH_COLUMN,
     batch_writer,
     each_batch_once,
     export_stream,
@@ -81,7 +82,11 @@ def maintain_rolling_orders(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_rows(batch, batch_id)
-        increments = batch.groupBy("customer_id", "order_date").agg(
+        # Count the rows just written rather than recomputing the batch.
+        written = spark.read.schema(batch.schema).parquet(
+            f"{_sub(sink, 'rows')}/{BATCH_COLUMN}={batch_id}"
+        )
+        increments = written.groupBy("customer_id", "order_date").agg(
             F.count(F.lit(1)).alias("rows")
         )
         write_days(increments, batch_id)
