@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.money import exact, exact_line_revenue, exact_net, to_double
 from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
+from shopflow.operators.skew import salted_join
 from shopflow.plans.model import ORDER_MODEL_TABLES, RETURN_ANALYSIS_TABLES, OrderModel
 
 TOP_PRODUCTS = 10
@@ -372,7 +373,7 @@ def signup_cohort_activity(spark: SparkSession, location: str) -> DataFrame:
     orders = m.orders_clean.where(F.col("order_date").isNotNull()).select(
         "customer_id", "order_id", "order_date"
     )
-    joined = orders.join(signup, "customer_id", "inner")
+    joined = salted_join(orders, signup, "customer_id", "inner", m.hot_customers)
     months = (F.year("order_date") * 12 + F.month("order_date")) - (
         F.year("signup_day") * 12 + F.month("signup_day")
     )
