@@ -3,8 +3,9 @@
 Amounts are typed as doubles, but sums and products of doubles depend on the
 order of evaluation, which differs between runs and partitionings. Money is
 therefore lifted into decimals, computed and summed exactly, and turned back
-into a double only at the end. The decimal-to-double step goes through the
-plain decimal text, which yields the correctly rounded double.
+into a double only at the end. The decimals used here are wider than 18
+digits, which Spark converts through ``java.math.BigDecimal`` into the
+correctly rounded double.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ def exact_line_revenue(quantity: Column | str, unit_price: Column | str) -> Colu
 
 
 def to_double(c: Column | str) -> Column:
-    """The correctly rounded double of an exact decimal."""
-    return _col(c).cast("string").cast("double")
+    """The correctly rounded double of an exact decimal (wider than 18 digits)."""
+    return _col(c).cast("double")
 
 
 def exact_sum(c: Column | str) -> Column:

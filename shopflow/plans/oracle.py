@@ -5,7 +5,8 @@ customer_orders, order_items, order_returns, order_status_events). Every
 statement starts from the same chain of common table expressions, which
 restates the typing, cleaning and join rules in plain SQL; each report is then
 a final SELECT over that chain. Money is computed in decimals and turned into
-doubles through its decimal text, as the Spark side does.
+doubles through its decimal text, which yields the correctly rounded double,
+as Spark's cast of wide decimals does.
 """
 
 from __future__ import annotations
