@@ -44,3 +44,20 @@ def test_return_marks_prune_the_returns_scan(spark):
     assert scans, "no scan of the returns export"
     for line in scans:
         assert "ReadSchema: struct<order_id:string,refund_amount:string>" in line
+
+
+def test_hot_customers_are_salted_in_the_customer_join(spark):
+    from shopflow.plans.model import OrderModel
+
+    model = OrderModel.from_location(spark, data_dir("sf0.01"))
+    assert model.hot_customers, "the stored orders have heavy accounts"
+    plan = _plan(model.orders_enriched)
+    join_lines = [line for line in plan.splitlines() if "Join" in line and "customer_id" in line]
+    assert join_lines and all("_salt" in line for line in join_lines)
+
+
+def test_rolling_counts_scan_orders_once(spark):
+    df = order_reports.rolling_7d_orders(spark, data_dir("sf0.01"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("customer_orders.parquet") == 1
