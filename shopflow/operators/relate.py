@@ -3,8 +3,9 @@
 All joins are single-key equi-joins in which a NULL key never matches. No side
 is forced into a broadcast: every table grows with the data, so the planner
 (and adaptive execution, from the real shuffle sizes) picks broadcast or
-sort-merge, and splits a skewed key such as a marketplace account that places
-a large share of all orders.
+sort-merge. Keys known to be hot (a marketplace account placing a large share
+of all orders) and NULL keys in orphan checks are salted, so no single task
+receives all of their rows.
 """
 
 from __future__ import annotations
