@@ -24,7 +24,9 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/shopflow/{name}-{uuid.uuid4().hex}"
 
 
-def durable(df: DataFrame, name: str = "durable") -> DataFrame:
+def durable(
+    df: DataFrame, name: str = "durable", compression: str = "snappy"
+) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint directory, read back.
 
     The lineage is cut: every later use reads the very same stored rows, also
@@ -33,5 +35,5 @@ def durable(df: DataFrame, name: str = "durable") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_location(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
