@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import texts
+from shopflow.operators.lineage import durable
 
 WINDOW = 13
 #: Characters of windows that one automaton takes; it needs about 100 bytes for each.
@@ -108,7 +109,7 @@ def find_benchmark(
     out = docs.drop("found").withColumn("found", F.lit(None).cast(FOUND))
     passes = 0
     for automaton in _automata(benchmark, item_id, item_text):
-        out = _scanned(out.checkpoint() if passes else out, text, automaton)
+        out = _scanned(durable(out) if passes else out, text, automaton)
         passes += 1
     return out if passes else _scanned(out, text, None)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shopflow.llm import texts
+from shopflow.operators.lineage import durable
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -139,7 +140,7 @@ def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id
     name = F.coalesce(F.concat(F.lit("="), source), F.lit("~"))  # NULL sorts last
     small = docs.select(doc_id, source, size.alias("size"), F.xxhash64(text).alias("text"), name.alias("name"))
     row = _identity("text", source, doc_id).alias("row")
-    known = small.select(row, F.col("name").alias("source"), "size").checkpoint()
+    known = durable(small.select(row, F.col("name").alias("source"), "size"), "mixing")
     targets = target_words(known.groupBy("source").agg(F.sum("size").alias("source_size")))
     drawn = drawn_blocks(targets).groupBy("source", "block").agg(F.count("*").alias("times"))
     taken = (

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import texts
+from shopflow.operators.lineage import durable
 
 #: Labelled documents to learn from, at most.
 SAMPLE_DOCS = 20_000
@@ -125,12 +126,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+    sample = durable(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3)) == 0
 
-    counts = _word_contexts(sample.where(~calibrates)).groupBy("word").agg(
-        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")
-    ).checkpoint()
+    contexts = _word_contexts(sample.where(~calibrates))
+    counts = contexts.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
+    counts = durable(counts, "words")
     total = counts.agg(F.sum("t"), F.sum("o")).first()
     if not total[0] or not total[1]:
         return Model((), ())
