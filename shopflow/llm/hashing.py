@@ -1,18 +1,19 @@
 """Vectorised hashes of words, byte strings and sliding windows.
 
 All hashes are sums of products modulo 2**64 with fixed random factors, so every
-task of every run names equal content alike, and a whole batch of texts takes a
-few array operations instead of one call per word.
+task of every run names equal content alike, and a whole text takes a few array
+operations instead of one call per word.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
-_SPACES = np.zeros(256, bool)
-_SPACES[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
 _BYTE_NAMES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_WORD_BASE = 0xD1342543DE82EF95
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -22,39 +23,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
-def byte_names(text: np.ndarray) -> np.ndarray:
-    """A random 64-bit name for each byte value."""
-    return _BYTE_NAMES[text]
-
-
-def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each run of bytes that are not ASCII white space."""
-    inside = np.zeros(len(text) + 2, np.int8)
-    inside[1:-1] = ~_SPACES[text]
-    step = np.diff(inside)
-    return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo 2**64."""
+    return _powers(base, max(16, n.bit_length()))[:n]
 
 
 class Spans:
-    """Hashes of arbitrary spans of one sequence, from prefix sums."""
+    """Hashes of arbitrary spans of one sequence of names, from running sums."""
 
     def __init__(self, names: np.ndarray, base: int = _BASE):
-        self.prefix = np.zeros(len(names) + 1, np.uint64)
-        np.cumsum(names * powers(base, len(names)), out=self.prefix[1:])
+        self.sums = np.zeros(len(names) + 1, np.uint64)
+        np.cumsum(names * powers(base, len(names)), out=self.sums[1:])
         self.shift = powers(pow(base, -1, 2**64), len(names) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of each [start, end): equal for equal content, wherever it stands."""
-        return mix((self.prefix[end] - self.prefix[start]) * self.shift[start] + (end - start).astype(np.uint64))
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start] + (end - start).astype(np.uint64))
+
+
+def byte_names(text: bytes) -> np.ndarray:
+    """A random 64-bit name for each byte."""
+    return _BYTE_NAMES[np.frombuffer(text, np.uint8)]
 
 
-def word_names(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each word's bytes."""
-    return Spans(byte_names(text), 0xD1342543DE82EF95).of(start, end)
+def word_names(words: list[bytes]) -> np.ndarray:
+    """A hash of each word's bytes."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    return Spans(byte_names(b"".join(words)), _WORD_BASE).of(np.concatenate(([0], ends[:-1])) if len(words) else ends, ends)
