@@ -176,9 +176,12 @@ def mixed(docs: DataFrame, text: str = "text", source: str = "source", doc_id: s
     whole = F.col("_row")[text]
     gap = F.regexp_extract(whole, r"^[\x20\x09-\x0D]*", 0)
     words = F.split(F.substring(whole, F.length(gap) + 1, F.length(whole)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    part = F.array_join(
-        F.flatten(F.transform("here", lambda p: F.slice(words, (p.from_word + 1).cast("int"), p.words.cast("int")))), ""
+    # Wrapped in an array so that the text is split once and not for each of its pieces.
+    cut = F.transform(
+        F.array(words),
+        lambda w: F.flatten(F.transform("here", lambda p: F.slice(w, (p.from_word + 1).cast("int"), p.words.cast("int")))),
     )
+    part = F.array_join(cut[0], "")
     copies = (
         taken.join(named, "row")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: p.times)).cast("int"))))
