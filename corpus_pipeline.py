@@ -1,5 +1,57 @@
-"""The training-corpus pipeline: clean, de-duplicate and mix documents, then write token files."""
+"""Turn raw documents into token files for training.
+
+Toxic documents go, one of each group of near duplicates stays, documents that hold
+benchmark passages go, the sources are mixed to their target weights, and the mix is written
+as compressed token ids. Each stage's result is stored before the next one reads it.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopflow.llm import decontaminate, mixing, near_duplicates, token_files, toxicity
+from shopflow.llm.texts import table
+from shopflow.operators.lineage import durable
+
+
+def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that don't score as toxic, by the labels stored beside them."""
+    return toxicity.without_toxic(docs, table(spark, sf_dir, "labels"))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
+def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that don't hold passages of the stored benchmark."""
+    return decontaminate.without_benchmark(docs, table(spark, sf_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as their source's target weight asks for."""
+    return mixing.mixed(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token files of all documents; returns each document's place in them."""
+    return token_files.tokenised_documents(docs)
+
+
+STAGES = [
+    ("toxicity", keep_civil),
+    ("near duplicates", keep_one_of_each),
+    ("benchmark decontamination", keep_unseen),
+    ("source mixing", mix_sources),
+    ("token files", write_token_files),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the stored documents."""
+    docs = table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = durable(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
