@@ -24,10 +24,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="location of the four raw exports")
     parser.add_argument("output", help="location to publish the datasets under")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument(
+        "--csv-option",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="option for reading CSV exports, such as sep=; (may be repeated)",
+    )
     args = parser.parse_args(argv)
+    options = dict(o.split("=", 1) for o in args.csv_option)
     spark = SparkSession.builder.appName("shopflow-order-etl").getOrCreate()
     try:
-        for row in run_order_etl(spark, args.input, args.output, args.format).collect():
+        counts = run_order_etl(spark, args.input, args.output, args.format, **options)
+        for row in counts.collect():
             print(f"{row.dataset}\t{row.rows}")
     finally:
         spark.stop()

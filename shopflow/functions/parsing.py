@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Finite decimal text: optional sign, digits with at most one decimal point,
-# optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent. \z, unlike $, does not pass over a final line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole-number text: optional sign, digits, optionally a point and more digits.
-WHOLE_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+WHOLE_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # The two accepted export date shapes.
-ISO_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-DAY_FIRST_DATE_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+ISO_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+DAY_FIRST_DATE_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:

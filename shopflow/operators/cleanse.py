@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import export_date
-from shopflow.specs import SOURCES, SourceSpec
+from shopflow.specs import SourceSpec
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -56,8 +56,3 @@ def cleanse(typed: DataFrame, spec: SourceSpec) -> DataFrame:
     """Duplicates out, keyless rows out, then normalisation."""
     deduped = drop_exact_duplicates(typed)
     return normalise(drop_missing_keys(deduped, spec.required_keys), spec)
-
-
-def cleanse_all(typed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """:func:`cleanse` for every source present in ``typed``."""
-    return {name: cleanse(df, SOURCES[name]) for name, df in typed.items()}

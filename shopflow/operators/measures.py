@@ -4,8 +4,8 @@ rates and top-n.
 Each measure is written so that no single task ever holds a whole group of the
 input. Sums and counts use partial (map-side) aggregation. Ranking sorts by
 range over (group, value), so one very large group is spread over many tasks.
-Trailing-day counts window over (entity, block of days), so the window of even
-the busiest account holds at most two blocks of its rows.
+Trailing-day counts window over one row per (entity, day), however busy the
+entity is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.money import to_double
+from shopflow.functions.money import exact_sum, to_double
 from shopflow.operators.lineage import durable
 
 
@@ -170,38 +170,27 @@ def with_trailing_day_count(
     day: str,
     days: int = 7,
     count_col: str = "rolling_count",
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Every row of ``df`` with the number of rows of its entity dated within
     the ``days`` calendar days ending on its day (rows with a NULL day count
     the entity's NULL-day rows).
 
-    Days are cut into blocks of ``days`` days. A trailing frame ending in block
-    b only reaches back into block b - 1, so each dated row is also sent, as a
-    slim copy holding just the entity and the day, to the next block. One
-    window per (entity, block) then sees every row its frames need: a single
-    shuffle, no self-join, and at most two blocks of one entity's rows in a
-    window partition however busy the entity is.
+    The window runs over daily counts only. They are joined back on (entity, day),
+    where rows of the ``hot`` entities, dated or not, are spread over many
+    partitions and their daily counts repeated for each.
     """
-    payload = [c for c in df.columns if c not in (entity, day)]
-    copies = F.when(F.col(day).isNull(), F.array(F.lit(0))).otherwise(
-        F.array(F.lit(0), F.lit(1))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.coalesce(F.col(entity).isin(list(hot or [])), F.lit(False))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
+    rows = df.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    counts = trailing_day_count(df, entity, day, days, count_col).withColumn(
+        "_salt", F.explode(salts)
     )
-    tagged = df.withColumn("_copy", F.explode(copies))
-    own = F.col("_copy") == 0
-    slim = tagged.select(
-        entity,
-        day,
-        "_copy",
-        *[F.when(own, F.col(c)).alias(c) for c in payload],
-        (F.floor(F.unix_date(F.col(day)) / F.lit(days)) + F.col("_copy")).alias("_block"),
-    )
-    frame = (
-        Window.partitionBy(entity, "_block")
-        .orderBy(F.unix_date(F.col(day)))
-        .rangeBetween(-(days - 1), 0)
-    )
-    counted = slim.withColumn(count_col, F.count(F.lit(1)).over(frame))
-    return counted.where(own).select(*df.columns, count_col)
+    l, r = rows.alias("l"), counts.alias("r")
+    cond = _null_safe_on(l, r, [entity, day]) & (l["_salt"] == r["_salt"])
+    return l.join(r, cond, "inner").select(*[l[c] for c in df.columns], r[count_col])
 
 
 def share_within(
@@ -209,15 +198,15 @@ def share_within(
 ) -> DataFrame:
     """``value`` divided by the sum of ``value`` over its ``group``.
 
-    ``value`` is an exact decimal; the share is the quotient of the two
+    ``value`` is a money value; the share is the quotient of the two
     correctly rounded doubles. It is NULL when the value is NULL or the group
     total is zero or NULL. Meant for already aggregated rows, where a group
     holds one row per sub-key.
     """
-    total = F.sum(F.col(value)).over(Window.partitionBy(*group))
+    total = exact_sum(value, Window.partitionBy(*group))
     return df.withColumn(
         share_col,
-        F.when(total != F.lit(0), to_double(F.col(value)) / to_double(total)),
+        F.when(to_double(total) != F.lit(0), to_double(value) / to_double(total)),
     )
 
 

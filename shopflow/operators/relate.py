@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.money import exact, exact_net, to_double
+from shopflow.functions.money import exact, exact_net, exceeds, to_double
 from shopflow.operators.skew import SALT, salted_join
 
 ORDER_COLUMNS = [
@@ -87,11 +87,6 @@ def unmatched(
     return anti.select(key, *others)
 
 
-def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Rows of ``rows`` that equal at least one ``key`` of ``parents``."""
-    return rows.join(parents.select(key), key, "left_semi")
-
-
 def attach(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key``: key first, then ``rows``'s columns, then ``parents``'s."""
     return rows.join(parents, key, "inner")
@@ -115,7 +110,7 @@ def enrich_returns(returns: DataFrame, orders_enriched: DataFrame) -> DataFrame:
 
     ``refund_exceeds_order`` compares one refund with the order's net amount,
     exactly; it is NULL when either side is NULL. The exact net amount is kept
-    as the extra decimal column ``_net_exact`` for exact follow-up arithmetic.
+    as the extra money column ``_net_exact`` for exact follow-up arithmetic.
     """
     parents = orders_enriched.select(
         "order_id",
@@ -134,7 +129,7 @@ def enrich_returns(returns: DataFrame, orders_enriched: DataFrame) -> DataFrame:
         "customer_id",
         "customer_tier",
         "net_amount",
-        (exact("refund_amount") > F.col("_net_exact")).alias("refund_exceeds_order"),
+        exceeds(exact("refund_amount"), "_net_exact").alias("refund_exceeds_order"),
         "_net_exact",
     )
 
@@ -145,14 +140,17 @@ def mark_existing(
     """Add ``flag``: does ``key`` occur in ``marks``? Never NULL, never fans out.
 
     The marks are reduced to distinct keys before the join, so an order
-    returned several times is still one row.
+    returned several times is still one row. Rows with a NULL key never match
+    and are spread over the partitions by their other columns.
     """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n))
+    salt = F.when(F.col(key).isNull(), spread).otherwise(F.lit(-1).cast("bigint"))
     keys = (
         marks.where(F.col(key).isNotNull())
         .select(key)
         .distinct()
-        .withColumn("_mark", F.lit(True))
+        .withColumns({"_mark": F.lit(True), SALT: F.lit(-1).cast("bigint")})
     )
-    return rows.join(keys, key, "left").withColumn(
-        flag, F.coalesce(F.col("_mark"), F.lit(False))
-    ).drop("_mark")
+    marked = rows.withColumn(SALT, salt).join(keys, [key, SALT], "left")
+    return marked.withColumn(flag, F.coalesce(F.col("_mark"), F.lit(False))).drop("_mark", SALT)

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it may hold at least this share of the rows; at most
-# 1 / HOT_SHARE candidates are reported.
+# A key is hot when it may hold at least this share of the rows, or more than an
+# even partition does; the summary works down to SMALLEST_SHARE.
 HOT_SHARE = 0.01
+SMALLEST_SHARE = 0.0001
 # Name of the salt column added while joining.
 SALT = "_salt"
 
@@ -26,7 +27,10 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     One pass of Spark's frequent-items summary over the key column: every
     value above the share is reported, with at most ``1 / share`` candidates
     in all (a candidate below the share only gets salted needlessly).
+    The share falls to one partition's even share where there are many.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(SMALLEST_SHARE, min(share, 1 / partitions))
     found = df.select(key).stat.freqItems([key], support=share).first()
     return sorted(v for v in (found[0] or []) if v is not None)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.lineage import durable
 from shopflow.plans.model import OrderModel
 
 # log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative error.
@@ -55,17 +56,16 @@ def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
     """Products on at least one percent of cleaned order lines.
 
     Line counts per product are combined map-side before the shuffle, so each
-    task holds one partial count per product it has seen; the total line
-    count is a single number read back to build the threshold.
+    task holds one partial count per product it has seen. The total is the sum
+    of these counts, lines without a product included.
     """
     lines = OrderModel.from_location(spark, location).order_items_clean
-    total = lines.count()
-    counts = (
-        lines.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    counts = durable(
+        lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")), "product_lines"
     )
-    return counts.where(F.col("lines") >= F.lit(FREQUENT_SHARE * total)).select(
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    frequent = F.col("product_id").isNotNull() & (F.col("lines") >= FREQUENT_SHARE * total)
+    return counts.where(frequent).select(
         "product_id",
         "lines",
         (F.col("lines").cast("double") / F.lit(float(total))).alias("share"),

@@ -217,28 +217,15 @@ def duplicate_rows_removed(spark: SparkSession, location: str) -> DataFrame:
 def csv_scan_summary(spec, stored: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row for a CSV round trip of ``spec``'s export: rows read back, and
     how many fields were empty strings when stored and came back as NULL."""
-    nulls = [F.count(F.when(F.col(c).isNull(), F.lit(1))) for c in spec.names]
     empties = [F.count(F.when(F.col(c) == F.lit(""), F.lit(1))) for c in spec.names]
-    long = stored.agg(
-        (-reduce(lambda a, b: a + b, nulls)).alias("nulls"),
-        reduce(lambda a, b: a + b, empties).alias("empties"),
-        F.lit(0).cast("bigint").alias("rows"),
-    ).unionByName(
-        read_back.agg(
-            reduce(lambda a, b: a + b, nulls).alias("nulls"),
-            F.lit(0).cast("bigint").alias("empties"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
-    totals = long.agg(
-        F.sum("rows").alias("rows"),
-        F.sum("nulls").alias("new_nulls"),
-        F.sum("empties").alias("empties"),
+    empty = reduce(lambda a, b: a + b, empties)
+    both = stored.agg(F.lit(0).cast("bigint").alias("rows"), empty.alias("lost")).unionByName(
+        read_back.agg(F.count(F.lit(1)).alias("rows"), (-empty).alias("lost"))
     )
-    return totals.select(
+    return both.agg(F.sum("rows").alias("rows"), F.sum("lost").alias("lost")).select(
         F.lit(spec.name).alias("source"),
         F.col("rows").cast("bigint").alias("rows"),
-        F.least("empties", "new_nulls").cast("bigint").alias("empty_to_null"),
+        F.col("lost").cast("bigint").alias("empty_to_null"),
     )
 
 

@@ -14,7 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.money import exact, exact_line_revenue, exact_net, to_double
+from shopflow.functions.money import (
+    exact,
+    exact_line_revenue,
+    exact_net,
+    exact_sum,
+    to_double,
+)
 from shopflow.operators import cleanse as cl
 from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
@@ -175,7 +181,9 @@ class OrderModel:
     def returns_enriched_exact(self) -> DataFrame:
         """Enriched returns plus the exact net amount ``_net_exact``."""
         returns = self.returns_clean.where(F.col("order_id").isNotNull())
-        return rl.enrich_returns(returns, self.orders_enriched)
+        returned = self.orders_clean.join(self.returned_order_ids, "order_id", "left_semi")
+        orders = rl.enrich_orders(returned, self.customers_clean, self.hot_customers)
+        return rl.enrich_returns(returns, orders)
 
     @cached_property
     def returns_enriched(self) -> DataFrame:
@@ -184,9 +192,9 @@ class OrderModel:
     # -- window reports -------------------------------------------------------
     @cached_property
     def customer_spend_exact(self) -> DataFrame:
-        """(country, customer_id, exact lifetime net spend as decimal)."""
+        """(country, customer_id, lifetime net spend as a money value)."""
         return self.orders_enriched.groupBy("country", "customer_id").agg(
-            F.sum(exact_net("total_amount", "discount_pct")).alias("_spend")
+            exact_sum(exact_net("total_amount", "discount_pct")).alias("_spend")
         )
 
     @cached_property
@@ -221,7 +229,12 @@ class OrderModel:
     @cached_property
     def rolling_7d_orders(self) -> DataFrame:
         return ms.with_trailing_day_count(
-            self.orders_enriched, "customer_id", "order_date", 7, "rolling_7d_order_count"
+            self.orders_enriched,
+            "customer_id",
+            "order_date",
+            7,
+            "rolling_7d_order_count",
+            self.hot_customers,
         )
 
     @cached_property
@@ -232,7 +245,7 @@ class OrderModel:
             exact_line_revenue("quantity", "unit_price").alias("_revenue"),
         )
         return lines.groupBy("order_month", "category").agg(
-            F.sum("_revenue").alias("_revenue")
+            exact_sum("_revenue").alias("_revenue")
         )
 
     @cached_property
@@ -265,8 +278,10 @@ class OrderModel:
 
     @cached_property
     def return_rate_by_category(self) -> DataFrame:
+        # The pairs of lines with a cleaned order; its customer doesn't matter here.
+        lines = self.order_items_typed.select("order_id", "category").distinct()
         marked = rl.mark_existing(
-            self.order_category_pairs.select("order_id", "category"),
+            lines.join(self.clean_order_ids, "order_id", "left_semi"),
             self.returned_order_ids,
             "order_id",
         )
@@ -284,7 +299,7 @@ class OrderModel:
     @cached_property
     def customer_refund_exact(self) -> DataFrame:
         return self.returns_enriched.groupBy("customer_id").agg(
-            F.sum(exact("refund_amount")).alias("_refund")
+            exact_sum(exact("refund_amount")).alias("_refund")
         )
 
     @cached_property

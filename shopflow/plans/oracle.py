@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each report returns, as an independent check.
 
 The SQL reads the stored tables as views named like the tables (customers,
-customer_orders, order_items, order_returns, order_status_events). Every
+customer_orders, order_items, order_returns, order_status_events, order_arrivals). Every
 statement starts from the same chain of common table expressions, which
 restates the typing, cleaning and join rules in plain SQL; each report is then
 a final SELECT over that chain. Money is computed in decimals and turned into
@@ -724,8 +724,29 @@ FROM items_clean WHERE product_id IS NOT NULL GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM items_clean)"""
 )
 
+CUSTOMER_TIER_HISTORY_SQL = BASE_CTES + f"""
+SELECT customer_id, count(*) AS clean_rows,
+  list_sort(coalesce(list(DISTINCT customer_tier) FILTER (WHERE customer_tier IS NOT NULL), []))
+    AS tier_spellings,
+  min({date_sql("signup_date")}) AS first_signup_date
+FROM (SELECT DISTINCT * FROM raw_customers) WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+LATE_BACKFILL_ORDERS_SQL = BASE_CTES + """
+, arrived AS (SELECT order_id, min(received_at) AS received_at FROM order_arrivals
+  WHERE order_id IS NOT NULL GROUP BY 1),
+dated AS (SELECT o.order_id, o.customer_id, o.order_date, a.received_at
+  FROM orders_clean o JOIN arrived a USING (order_id) WHERE o.order_date IS NOT NULL),
+seen AS (SELECT received_at, max(max(CASE WHEN order_date <= CAST(received_at AS DATE)
+    THEN order_date END)) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING
+    AND 1 PRECEDING) AS latest_date_seen FROM dated GROUP BY 1)
+SELECT order_id, customer_id, order_date, received_at, latest_date_seen,
+  CAST(latest_date_seen - order_date AS INTEGER) AS days_behind
+FROM dated JOIN seen USING (received_at) WHERE order_date < latest_date_seen"""
+
 ORACLE_SQL: dict[str, str] = {
     "raw_orders_scan": RAW_ORDERS_SCAN_SQL,
+    "customer_tier_history": CUSTOMER_TIER_HISTORY_SQL,
+    "late_backfill_orders": LATE_BACKFILL_ORDERS_SQL,
     "orders_typed": ORDERS_TYPED_SQL,
     "order_items_typed": ORDER_ITEMS_TYPED_SQL,
     "returns_typed": RETURNS_TYPED_SQL,

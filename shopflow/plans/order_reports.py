@@ -10,14 +10,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.money import exact, exact_line_revenue, exact_net, to_double
+from shopflow.functions.money import (
+    exact,
+    exact_difference,
+    exact_line_revenue,
+    exact_net,
+    exact_sum,
+    exceeds,
+    to_double,
+)
+from shopflow.functions.parsing import export_date
 from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
+from shopflow.operators.cleanse import drop_exact_duplicates
 from shopflow.operators.skew import salted_join
 from shopflow.plans.model import ORDER_MODEL_TABLES, RETURN_ANALYSIS_TABLES, OrderModel
+from shopflow.sources.raw import read_table
+from shopflow.specs import CUSTOMERS
 
 TOP_PRODUCTS = 10
 
@@ -86,6 +98,54 @@ def tier_normalization(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def customer_tier_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per customer id: cleaned rows, tier spellings as delivered, first signup.
+
+    Several rows of one id multiply its orders in every customer join.
+    """
+    rows = drop_exact_duplicates(_model(spark, location).raw[CUSTOMERS.name])
+    return rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.array_sort(F.collect_set("customer_tier")).alias("tier_spellings"),
+        F.min(export_date("signup_date")).alias("first_signup_date"),
+    )
+
+
+def late_backfill_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Orders dated before the latest order date already seen when they arrive.
+
+    They change rolling counts that were already published. An order arrives with
+    the first logged line of its id. Only dates up to an order's own arrival day
+    count as seen. The latest date seen at an instant is a running maximum over one
+    row per arrival day and, within a day, over one row per instant.
+    """
+    log = read_table(spark, location, "order_arrivals").where(F.col("order_id").isNotNull())
+    arrived = log.groupBy("order_id").agg(F.min("received_at").alias("received_at"))
+    dated = _model(spark, location).orders_clean.where(F.col("order_date").isNotNull())
+    orders = dated.select("order_id", "customer_id", "order_date").join(arrived, "order_id")
+    arrival_day = F.to_date("received_at")
+    credible = F.when(F.col("order_date") <= arrival_day, F.col("order_date"))
+    instants = orders.groupBy("received_at").agg(F.max(credible).alias("_date"))
+    instants = instants.withColumn("_day", arrival_day)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = instants.groupBy("_day").agg(F.max("_date").alias("_date")).select(
+        "_day", F.max("_date").over(earlier.orderBy("_day")).alias("_before")
+    )
+    within = F.max("_date").over(earlier.partitionBy("_day").orderBy("received_at"))
+    seen = instants.withColumn("_within", within).join(days, "_day").select(
+        "received_at", F.greatest("_within", "_before").alias("latest_date_seen")
+    )
+    late = orders.join(seen, "received_at").where("order_date < latest_date_seen")
+    return late.select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        "received_at",
+        "latest_date_seen",
+        F.date_diff("latest_date_seen", "order_date").alias("days_behind"),
+    )
+
+
 def duplicate_customer_ids(spark: SparkSession, location: str) -> DataFrame:
     """Customer ids with several cleaned rows and the enriched rows they add."""
     m = _model(spark, location)
@@ -157,7 +217,7 @@ def returns_enriched(spark: SparkSession, location: str) -> DataFrame:
 def returned_order_marks(spark: SparkSession, location: str) -> DataFrame:
     """Each enriched order id, whether it was returned and its distinct returns."""
     m = _model(spark, location)
-    orders = m.orders_enriched.select("order_id").distinct()
+    orders = m.clean_order_ids.distinct()
     returns = (
         m.returns_clean.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -179,7 +239,7 @@ def over_refund_returns(spark: SparkSession, location: str) -> DataFrame:
         "customer_id",
         "refund_amount",
         "net_amount",
-        to_double(exact("refund_amount") - F.col("_net_exact")).alias("excess"),
+        exact_difference(exact("refund_amount"), "_net_exact").alias("excess"),
     )
 
 
@@ -266,7 +326,7 @@ def monthly_net_revenue_by_country(spark: SparkSession, location: str) -> DataFr
     enriched = _model(spark, location).orders_enriched
     return enriched.groupBy("country", _month("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        to_double(F.sum(exact_net("total_amount", "discount_pct"))).alias(
+        to_double(exact_sum(exact_net("total_amount", "discount_pct"))).alias(
             "net_revenue"
         ),
     )
@@ -276,7 +336,7 @@ def category_revenue_by_country(spark: SparkSession, location: str) -> DataFrame
     """Each category's share of a country's pre-discount line revenue."""
     lines = _model(spark, location).items_with_orders
     summed = lines.groupBy("country", "category").agg(
-        F.sum(exact_line_revenue("quantity", "unit_price")).alias("_revenue")
+        exact_sum(exact_line_revenue("quantity", "unit_price")).alias("_revenue")
     )
     shared = ms.share_within(summed, ["country"], "_revenue", "country_share")
     return shared.select(
@@ -291,7 +351,7 @@ def top_products_by_revenue(spark: SparkSession, location: str) -> DataFrame:
     """The ten products with the most pre-discount revenue over matched lines."""
     lines = _model(spark, location).items_with_orders
     per_product = lines.groupBy("product_id").agg(
-        F.sum(exact_line_revenue("quantity", "unit_price")).alias("_revenue"),
+        exact_sum(exact_line_revenue("quantity", "unit_price")).alias("_revenue"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.countDistinct("order_id").alias("orders"),
     )
@@ -312,7 +372,7 @@ def tier_spend_summary(spark: SparkSession, location: str) -> DataFrame:
     summed = enriched.groupBy("customer_tier").agg(
         F.countDistinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("order_rows"),
-        F.sum(net).alias("_net"),
+        exact_sum(net).alias("_net"),
         F.count(net).alias("_priced"),
     )
     return summed.select(
@@ -334,7 +394,7 @@ def revenue_rollup(spark: SparkSession, location: str) -> DataFrame:
     rolled = enriched.rollup("country", "order_year").agg(
         F.grouping_id().alias("_level"),
         F.count(F.lit(1)).alias("order_rows"),
-        F.sum(exact_net("total_amount", "discount_pct")).alias("_net"),
+        exact_sum(exact_net("total_amount", "discount_pct")).alias("_net"),
     )
     level = (
         F.when(F.col("_level") == 0, F.lit("country_year"))
@@ -358,7 +418,7 @@ def customer_order_summary(spark: SparkSession, location: str) -> DataFrame:
         F.countDistinct("order_id").alias("distinct_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        to_double(F.sum(exact_net("total_amount", "discount_pct"))).alias("net_spend"),
+        to_double(exact_sum(exact_net("total_amount", "discount_pct"))).alias("net_spend"),
     )
 
 
@@ -420,7 +480,7 @@ def return_reason_summary(spark: SparkSession, location: str) -> DataFrame:
     er = _model(spark, location).returns_enriched
     return er.groupBy(_reason_key().alias("reason_key")).agg(
         F.count(F.lit(1)).alias("returns"),
-        to_double(F.sum(exact("refund_amount"))).alias("total_refund"),
+        to_double(exact_sum(exact("refund_amount"))).alias("total_refund"),
         F.count(F.when(F.col("refund_exceeds_order"), F.lit(1))).alias("over_refunds"),
     )
 
@@ -465,14 +525,14 @@ def over_refunded_customers(spark: SparkSession, location: str) -> DataFrame:
     """Customers whose total refunds exceed their total net spend."""
     m = _model(spark, location)
     spend = m.orders_enriched.groupBy("customer_id").agg(
-        F.sum(exact_net("total_amount", "discount_pct")).alias("_spend")
+        exact_sum(exact_net("total_amount", "discount_pct")).alias("_spend")
     )
     joined = m.customer_refund_exact.join(spend, "customer_id", "inner")
-    return joined.where(F.col("_refund") > F.col("_spend")).select(
+    return joined.where(exceeds("_refund", "_spend")).select(
         "customer_id",
         to_double("_refund").alias("total_refund_amount"),
         to_double("_spend").alias("lifetime_net_spend"),
-        to_double(F.col("_refund") - F.col("_spend")).alias("excess"),
+        exact_difference("_refund", "_spend").alias("excess"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.operators.lineage import work_location
+from shopflow.operators.lineage import scratch_space, work_location
 from shopflow.plans.model import OrderModel
 from shopflow.sources.raw import RAW_TEXT_WRITE_OPTIONS, read_csv_export, read_exports
 from shopflow.specs import SOURCES
@@ -112,7 +112,10 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | None = None):
     """A headered CSV folder read back, with ``schema`` or all text, padding kept."""
     reader = spark.read.options(
-        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="true",
+        multiLine="true",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -244,15 +247,19 @@ def dataset_row_counts(
 
 
 def read_inputs(
-    spark: SparkSession, input_location: str, input_format: str = "parquet"
+    spark: SparkSession,
+    input_location: str,
+    input_format: str = "parquet",
+    **csv_options: str,
 ) -> dict[str, DataFrame]:
     """The four raw exports, stored as Parquet tables or as headered CSV folders
-    named after the source (read by position with the declared text schema)."""
+    named after the source (read by position with the declared text schema and ``csv_options``, such
+    as ``sep`` or ``encoding``)."""
     if input_format == "parquet":
         return read_exports(spark, input_location)
     if input_format == "csv":
         return {
-            name: read_csv_export(spark, _join(input_location, name), spec)
+            name: read_csv_export(spark, _join(input_location, name), spec, **csv_options)
             for name, spec in SOURCES.items()
         }
     raise ValueError(f"unknown input format {input_format!r}")
@@ -263,15 +270,19 @@ def run_order_etl(
     input_location: str,
     output_location: str,
     input_format: str = "parquet",
+    **csv_options: str,
 ) -> DataFrame:
     """The end-to-end batch job: type, quarantine, clean, join, report, publish.
 
     Returns the row count of every dataset as read back from the output.
     Rerunning on the same input publishes the same rows again.
     """
-    model = OrderModel(read_inputs(spark, input_location, input_format))
-    publish(model, output_location)
-    return dataset_row_counts(spark, output_location, published_schemas(model))
+    with scratch_space(spark):
+        inputs = read_inputs(spark, input_location, input_format, **csv_options)
+        model = OrderModel(inputs)
+        publish(model, output_location)
+        schemas = published_schemas(model)
+    return dataset_row_counts(spark, output_location, schemas)
 
 
 # -- registered reports ---------------------------------------------------------------

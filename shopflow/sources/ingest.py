@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from shopflow.functions.parsing import (
     amount_fails,
     amount_of_valid,
-    amount_value,
     count_fails,
     count_of_valid,
-    count_value,
 )
-from shopflow.specs import AMOUNT, COUNT, SOURCES, SourceSpec
+from shopflow.specs import AMOUNT, COUNT, SourceSpec
 
-_READERS = {AMOUNT: amount_value, COUNT: count_value}
 _FAILURES = {AMOUNT: amount_fails, COUNT: count_fails}
 # Readings for text that already passed its rule: plain casts, no shape checks.
 _VALID_READERS = {AMOUNT: amount_of_valid, COUNT: count_of_valid}
@@ -37,12 +34,6 @@ class Ingested(NamedTuple):
     rejected: DataFrame
 
 
-def field_value(spec: SourceSpec, name: str) -> Column:
-    """The typed reading of one declared field of ``spec``."""
-    kind = dict(spec.columns)[name]
-    return _READERS[kind](F.col(name)) if kind in _READERS else F.col(name)
-
-
 def failure(spec: SourceSpec) -> Column:
     """True when any present number field of the row fails its rule."""
     flags = [_FAILURES[k](F.col(c)) for c, k in spec.numeric]
@@ -72,8 +63,3 @@ def rejected_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
 def ingest(raw: DataFrame, spec: SourceSpec) -> Ingested:
     """Split one raw export into typed and rejected rows."""
     return Ingested(typed_rows(raw, spec), rejected_rows(raw, spec))
-
-
-def ingest_all(raw: dict[str, DataFrame]) -> dict[str, Ingested]:
-    """Schema enforcement for every source present in ``raw``."""
-    return {name: ingest(df, SOURCES[name]) for name, df in raw.items()}

@@ -48,8 +48,17 @@ def read_exports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def read_csv_export(
     spark: SparkSession, path: str, spec: SourceSpec, **options: str
 ) -> DataFrame:
-    """A headered CSV export read by position with the declared text schema."""
-    opts = {"header": "true", "mode": "PERMISSIVE", "enforceSchema": "true"}
+    """A headered CSV export read by position with the declared text schema.
+
+    A quoted field may hold line breaks, so one file is read by one task. Exports
+    known to have none split over many tasks with ``multiLine="false"``.
+    """
+    opts = {
+        "header": "true",
+        "mode": "PERMISSIVE",
+        "enforceSchema": "true",
+        "multiLine": "true",
+    }
     opts.update(options)
     return spark.read.options(**opts).schema(spec.text_schema()).csv(path)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,30 +60,28 @@ def each_batch_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFr
     return run
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> int:
-    """Process everything that has arrived, then stop; resumable from ``checkpoint``.
-
-    Returns the number of input rows this run processed.
-    """
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop; resumable from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None):
     """All micro-batch outputs under ``path``, without the batch column.
 
-    ``schema`` describes the rows when no batch has been written yet.
+    ``schema`` describes the rows; with it, a path that does not exist yet holds
+    none. Any other failure, such as a damaged file, is an error.
     """
+    if schema is None:
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
     try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+        return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.money import exact_line_revenue, to_double
+from shopflow.functions.money import exact_line_revenue, exact_sum, to_double
 from shopflow.operators.cleanse import drop_missing_keys, normalise
 from shopflow.operators.measures import share_within, trailing_day_sum
 from shopflow.operators.relate import enrich_orders
@@ -61,8 +61,10 @@ def read_typed_orders(spark: SparkSession, clean_sink: str) -> DataFrame:
     return read_batches(spark, clean_sink, ORDERS.typed_schema())
 
 
-def _clean_order_stream(spark: SparkSession, source: str, fmt: str) -> DataFrame:
-    raw = export_stream(spark, source, ORDERS.text_schema(), fmt)
+def _clean_order_stream(
+    spark: SparkSession, source: str, fmt: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    raw = export_stream(spark, source, ORDERS.text_schema(), fmt, files_per_trigger)
     deduped = typed_rows(raw, ORDERS).dropDuplicates()
     return normalise(drop_missing_keys(deduped, ORDERS.required_keys), ORDERS)
 
@@ -74,9 +76,15 @@ def maintain_rolling_orders(
     sink: str,
     checkpoint: str,
     fmt: str = "parquet",
+    hot_customers: list | None = None,
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Append newly arrived enriched orders and their per-day count increments."""
-    enriched = enrich_orders(_clean_order_stream(spark, source, fmt), customers_clean)
+    """Append newly arrived enriched orders and their per-day count increments.
+
+    Orders of ``hot_customers`` are spread over many tasks in the customer join.
+    """
+    orders = _clean_order_stream(spark, source, fmt, files_per_trigger)
+    enriched = enrich_orders(orders, customers_clean, hot_customers)
     write_rows = batch_writer(_sub(sink, "rows"))
     write_days = batch_writer(_sub(sink, "days"))
 
@@ -122,23 +130,28 @@ def maintain_category_revenue(
     sink: str,
     checkpoint: str,
     fmt: str = "parquet",
+    hot_customers: list | None = None,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Append monthly category revenue increments of newly matched order lines.
 
     Lines and orders are held in join state until their partner arrives;
     lines whose order never arrives never count.
     """
-    raw_items = export_stream(spark, items_source, ORDER_ITEMS.text_schema(), fmt)
+    raw_items = export_stream(
+        spark, items_source, ORDER_ITEMS.text_schema(), fmt, files_per_trigger
+    )
     items = typed_rows(raw_items, ORDER_ITEMS).dropDuplicates()
     items = items.where(F.col("order_id").isNotNull())
-    orders = enrich_orders(_clean_order_stream(spark, orders_source, fmt), customers_clean)
+    clean = _clean_order_stream(spark, orders_source, fmt, files_per_trigger)
+    orders = enrich_orders(clean, customers_clean, hot_customers)
     lines = items.join(orders.select("order_id", "order_date"), "order_id", "inner")
     write = batch_writer(sink)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         increments = batch.groupBy(
             F.date_format("order_date", "yyyy-MM").alias("order_month"), "category"
-        ).agg(F.sum(exact_line_revenue("quantity", "unit_price")).alias("revenue"))
+        ).agg(exact_sum(exact_line_revenue("quantity", "unit_price")).alias("revenue"))
         write(increments, batch_id)
 
     run_until_caught_up(lines.writeStream.foreachBatch(apply), checkpoint)
@@ -149,7 +162,7 @@ def category_revenue_view(spark: SparkSession, sink: str) -> DataFrame:
     summed = (
         read_batches(spark, sink)
         .groupBy("order_month", "category")
-        .agg(F.sum("revenue").alias("_revenue"))
+        .agg(exact_sum("revenue").alias("_revenue"))
     )
     shared = share_within(summed, ["order_month"], "_revenue", "monthly_revenue_share")
     return shared.select(

@@ -20,6 +20,7 @@ TABLES = (
     "order_items",
     "order_returns",
     "order_status_events",
+    "order_arrivals",
 )
 
 

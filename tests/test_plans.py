@@ -56,8 +56,22 @@ def test_hot_customers_are_salted_in_the_customer_join(spark):
     assert join_lines and all("_salt" in line for line in join_lines)
 
 
-def test_rolling_counts_scan_orders_once(spark):
-    df = order_reports.rolling_7d_orders(spark, data_dir("sf0.01"))
-    df.write.format("noop").mode("overwrite").save()
-    plan = _plan(df)
-    assert plan.count("customer_orders.parquet") == 1
+def test_rolling_window_runs_over_daily_counts(spark):
+    plan = _plan(order_reports.rolling_7d_orders(spark, data_dir("sf0.01")))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 1 and "sum(_rows" in windows[0]
+
+
+def test_category_return_rate_reads_no_customers(spark):
+    plan = _plan(order_reports.return_rate_by_category(spark, data_dir("sf0.001")))
+    assert "customers.parquet" not in plan
+
+
+def test_missing_keys_are_spread_in_existence_marks(spark):
+    from shopflow.operators.relate import mark_existing
+
+    rows = spark.createDataFrame([(None, i) for i in range(500)] + [("a", 1)], "k string, v int")
+    marks = spark.createDataFrame([("a",), (None,)], "k string")
+    marked = mark_existing(rows, marks, "k")
+    assert {(r.k, r.returned) for r in marked.collect()} == {(None, False), ("a", True)}
+    assert "_salt" in [line for line in _plan(marked).splitlines() if "Join" in line][0]
