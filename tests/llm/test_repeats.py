@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from shopflow.llm import repeats
 from shopflow.llm.repeated_bytes import without_repeated_bytes
 from shopflow.llm.repeated_words import without_repeated_words
 
@@ -33,7 +34,12 @@ def brute_force(rows, split, join, width, earlier_only):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.fixture(params=[0.02, 1.0], ids=["no common anchors", "common anchors"], autouse=True)
+def sampled(request, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE", request.param)
+
+
+@pytest.mark.parametrize("seed", range(2))
 def test_words_of_earlier_documents_go(spark, seed):
     rows = list(enumerate(texts(list("abcdefé"), " ", seed)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -42,7 +48,7 @@ def test_words_of_earlier_documents_go(spark, seed):
     assert sorted(map(tuple, found)) == expected
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("seed", range(2))
 def test_bytes_found_anywhere_else_go(spark, seed):
     rows = list(enumerate(texts(list("abé"), "", seed)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
