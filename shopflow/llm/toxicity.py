@@ -25,6 +25,9 @@ from shopflow.operators.lineage import durable
 #: Labelled documents to learn from, at most.
 SAMPLE_DOCS = 20_000
 COMMON_WORDS = 200
+#: Of so many frequent ordinary words, those like toxic ones are common words too, up to ALIKE_WORDS.
+KNOWN_WORDS = 20_000
+ALIKE_WORDS = 400
 TOXIC_WORDS = 400
 #: Log-likelihood ratio from which a word counts as typical of toxic text.
 EVIDENCE = 35.0
@@ -36,7 +39,7 @@ MOST_GAIN = 8
 TOXIC_FROM = 0.7
 
 _SETTINGS = dict(
-    window_log=12, hash_log=10, chain_log=10, search_log=4, min_match=5, target_length=32, strategy=zstd.STRATEGY_LAZY2,
+    window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=5, target_length=32, strategy=zstd.STRATEGY_LAZY2,
     write_checksum=False, write_content_size=False, write_dict_id=False,
 )
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -116,6 +119,17 @@ def _word_contexts(docs: DataFrame) -> DataFrame:
     return found.select("word", F.xxhash64("before").alias("before"), "toxic").distinct()
 
 
+def _with_alike(ordinary: list[bytes], toxic: list[bytes]) -> list[bytes]:
+    """The commonest ordinary words, and others that share a piece with a toxic word.
+
+    Both dictionaries have these, so a word that only resembles a toxic one gains nothing.
+    """
+    pieces = lambda w: {w[i : i + 5] for i in range(len(w) - 4)}
+    shared = {p for word in toxic for p in pieces(b" %s " % word)}
+    alike = [w for w in ordinary[COMMON_WORDS:] if not shared.isdisjoint(pieces(b" %s " % w))]
+    return ordinary[:COMMON_WORDS] + alike[:ALIKE_WORDS]
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model to docs (doc_id, text) and labels (doc_id, toxic).
 
@@ -140,9 +154,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     evidence = F.col("t") * F.log(ratio)
     stands_out = (F.length("word") >= 4) & (ratio >= RATIO) & (evidence >= EVIDENCE)
     typical = counts.where(stands_out).orderBy(evidence.desc(), "word").limit(TOXIC_WORDS)
-    common = counts.where(~stands_out).orderBy(F.desc("o"), "word").limit(COMMON_WORDS)
-    rarest_first = lambda rows: tuple(bytes(r.word) for r in reversed(rows.collect()))
-    model = Model(rarest_first(common), rarest_first(typical))
+    common = counts.where(~stands_out).orderBy(F.desc("o"), "word").limit(KNOWN_WORDS)
+    toxic, ordinary = ([bytes(r.word) for r in rows.collect()] for rows in (typical, common))
+    model = Model(tuple(_with_alike(ordinary, toxic)[::-1]), tuple(toxic[::-1]))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         gains = [_gains(model, t).tolist() for t in texts.raw(batch.column("text"))]
