@@ -22,6 +22,8 @@ from shopflow.llm import repeats, texts
 from shopflow.llm.hashing import mix, word_names
 
 WIDTH = 50
+#: Rounds of pairing; later symbols rarely fit into a window with all that decides them.
+ROUNDS = 8
 
 
 @dataclass
@@ -33,14 +35,6 @@ class Symbols:
     low: np.ndarray
     high: np.ndarray
 
-    def take(self, at: np.ndarray) -> Symbols:
-        return Symbols(self.name[at], self.start[at], self.low[at], self.high[at])
-
-
-def _sides(low: np.ndarray, high: np.ndarray, outside: int) -> tuple[np.ndarray, np.ndarray]:
-    """What the neighbour before each symbol depends on, and the one after; beyond the ends all is unknown."""
-    return np.concatenate(([-1], low[:-1])), np.concatenate((high[1:], [outside]))
-
 
 def name_runs(words: np.ndarray) -> Symbols:
     """One symbol for each run of a repeated word, and one for each other word."""
@@ -53,19 +47,20 @@ def name_runs(words: np.ndarray) -> Symbols:
 
 
 def name_pairs(symbols: Symbols, step: int, outside: int) -> Symbols:
-    """Replace pairs of a left and a right symbol; a coin that each name brings along says which it is."""
-    right = (mix(symbols.name + np.uint64(step)) & np.uint64(1)).astype(bool)
-    joins = np.append(~right[:-1] & right[1:], False)
-    joined = np.concatenate(([False], joins[:-1]))
-    before, after = _sides(symbols.low, symbols.high, outside)
-    next_name = np.append(symbols.name[1:], np.uint64(0))
-    out = Symbols(
-        np.where(joins, mix(symbols.name * np.uint64(3) + mix(next_name)), symbols.name),
-        symbols.start,
-        np.where(right, before, symbols.low),
-        np.where(right, symbols.high, after),
-    )
-    return out.take(np.flatnonzero(~joined))
+    """Replace each left symbol followed by a right one; bit step of its name says which a symbol is.
+
+    A right symbol's fate depends on the one before it, a left symbol's on the one after;
+    what lies beyond the ends is unknown.
+    """
+    right = (symbols.name >> np.uint64(step) & np.uint64(1)).astype(bool)
+    joins = np.flatnonzero(right[1:] > right[:-1])
+    name = symbols.name.copy()
+    name[joins] = mix(name[joins] * np.uint64(3) + name[joins + 1] * np.uint64(5))
+    low = np.where(right, np.concatenate(([-1], symbols.low[:-1])), symbols.low)
+    high = np.where(right, symbols.high, np.concatenate((symbols.high[1:], [outside])))
+    keep = np.ones(len(name), bool)
+    keep[joins + 1] = False
+    return Symbols(name[keep], symbols.start[keep], low[keep], high[keep])
 
 
 @dataclass(frozen=True)
@@ -81,19 +76,15 @@ class WordWindows:
         n = len(names)
         windows = np.arange(n - self.width + 1)
         core, place = names[windows], windows.copy()
-        symbols, step = name_runs(names), 0
-        while True:
+        symbols = name_runs(names)
+        for step in range(ROUNDS + 1):
             # Both bounds rise along the sequence, so the first symbol that begins inside is the one to ask.
             at = np.searchsorted(symbols.low, windows)
-            inside = at < len(symbols.low)
-            inside[inside] = symbols.high[at[inside]] <= windows[inside] + self.width
-            if not inside.any():
-                return core, place
+            inside = np.append(symbols.high, n + self.width)[at] <= windows + self.width
             core[inside], place[inside] = symbols.name[at[inside]], symbols.start[at[inside]]
-            if len(symbols.name) == 1:
-                return core, place
-            step += 1
-            symbols = name_pairs(symbols, step, n + 1)
+            if step < ROUNDS:
+                symbols = name_pairs(symbols, step, n + 1)
+        return core, place
 
 
 _FOUND = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, kept string"
