@@ -12,8 +12,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +28,33 @@ from shopflow.operators.lineage import durable, work_location
 END_ID = 2
 BLOCK_TOKENS = 1_000_000
 TOKENIZER = "byte_bpe_50k.json"
-#: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 1_000_000
+#: A task remembers the ids of so many pieces of text, and of as many older ones.
+KNOWN_PIECES = 150_000
 
 #: A space before anything but white space always starts a new pre-token of a byte-level tokenizer.
 _PIECES = re.compile(r"(?= \S)")
 _BLOCK = "part int, offset long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
-
-
 class Encoder:
-    """Ids of texts as little-endian 32-bit integers; equal pieces are tokenised once."""
+    """Ids of texts as 32-bit integers; a piece met again within a while isn't tokenised again."""
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.recent, self.older = Tokenizer.from_file(path), {}, {}
 
     def __call__(self, contents: list[str]) -> list[bytes]:
+        if len(self.recent) > KNOWN_PIECES:
+            self.recent, self.older = {}, self.recent
         pieces = [_PIECES.split(t) for t in contents]
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        new = list({p for text in pieces for p in text}.difference(self.known))
+        missing = {p for text in pieces for p in text}.difference(self.recent)
+        self.recent.update((p, self.older[p]) for p in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
         for i in range(0, len(new), 10_000):
             some = new[i : i + 10_000]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
-        return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+            self.recent.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
+        return [b"".join(map(self.recent.__getitem__, text)) for text in pieces]
 
 
 def _groups(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[list, list[bytes]]]:
