@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -48,6 +49,45 @@ def test_licence_phrases_and_notices():
     assert [s for s in spans if s["label"] == "mit-notice"][0]["covered"] > 0.9
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+        ("licensed under the GNU General Public License, version 3.", {"gpl-3.0"}),
+        ("under the GNU Lesser General Public License, version 2.1 or later", {"lgpl-2.1"}),
+        ("Licensed under the Apache License, Version 1.1", {"apache-1.1"}),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+            {"cc-by-nc-sa-4.0"},
+        ),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License", {"cc-by-4.0"}),
+        ("Licensed under the Imaginary Public License 2.0", set()),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+         "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+         "any later version.", {"lgpl-2.1"}),
+    ],
+)
+def test_versions_and_variants_of_licences_are_told_apart(text, labels):
+    assert {s["label"] for s in licences._find(text.encode())["spans"] if s["holds"]} == labels
+
+
+def test_a_notice_counts_where_a_full_text_would_go_on():
+    notice = licences.TEMPLATES["mit-notice"]
+    found = licences._find(f"{notice}, and to permit persons to whom the pudding is served".encode())["spans"]
+    assert {s["label"] for s in found if s["holds"]} == {"mit-notice"}
+
+
+def test_full_licence_texts_earn_their_own_label_only():
+    files = list((Path(licences.__file__).parent / "licence_texts").glob("*.txt"))
+    assert {"mpl-2.0", "isc", "zlib", "unlicense", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "apache-2.0"} <= {f.stem for f in files}
+    for file in files:
+        words = file.read_text(encoding="utf-8").split()
+        for at in range(300, len(words), 300):
+            words[at] = "edited"
+        found = licences._find(" ".join(["Some", "code.", *words, "More", "code."]).encode())["spans"]
+        assert {s["label"] for s in found if s["holds"]} == {file.stem}
+
+
 def test_licences_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "MIT-License, MIT license"), (2, None), (3, "")], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
