@@ -17,11 +17,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shopflow.llm import texts
+from shopflow.operators.lineage import durable
 
 BITS = 64
 RADIUS = 3
 #: A word's vote grows with its length up to this; 2 GB of text then still fits a 32-bit counter.
 LONGEST_VOTE = 16
+#: The report searches close documents for the ids that this divides.
+SEARCHED_ID = 50
 
 _SPACES = r"[\x20\x09-\x0D]++"
 _PAIR = (1 << 32) | 1
@@ -85,6 +88,12 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     return pairs.select("query", "found", distance.alias("distance")).distinct()
 
 
+def close_counts(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each distinct fingerprint of queries (query), how many rows of fingerprints are at most radius bits away (n_close)."""
+    rows = fingerprints.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("n"))
+    return within_radius(queries, fingerprints, radius).join(rows, "found").groupBy("query").agg(F.sum("n").alias("n_close"))
+
+
 def _cut_points(docs: DataFrame, doc_id: str) -> list:
     """Ids that cut the documents into one slice per shuffle partition; the last is the largest."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -98,6 +107,9 @@ def edit_report(spark: SparkSession, location: str) -> DataFrame:
     The replacement is the start of the next document by descending id (after the last,
     the first). Documents are cut into slices by id; each slice's largest is also sent to
     the slice above as the guest that follows its last document.
+
+    For every SEARCHED_ID-th id, n_close is the number of other documents whose fingerprint
+    is within RADIUS bits; for the others it is NULL.
     """
     docs = texts.table(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     points = F.array(*map(F.lit, _cut_points(docs, "doc_id") or [0]))
@@ -123,9 +135,18 @@ def edit_report(spark: SparkSession, location: str) -> DataFrame:
     paired = prints.groupBy(*keys).agg(one(0).alias("own"), one(1).alias("changed"))
     following = paired.withColumn("following", F.lead("own").over(W.partitionBy("slice").orderBy("nth")))
     digits = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return following.where("guest = 0").select(
+    moved = following.where("guest = 0").select("doc_id", "n_chars", "edited_sha256", "own", "changed", "following")
+    # Stored, as the search reads the fingerprints several times.
+    moved = durable(moved, "fingerprints")
+    searched = F.coalesce(F.col("doc_id") % SEARCHED_ID == 0, F.lit(False))
+    prints = moved.select("doc_id", F.col("own").alias("fingerprint"))
+    close = close_counts(prints.where(searched), prints)
+    rest = moved.where(~searched).withColumn("n_close", F.lit(None).cast("long"))
+    found = moved.where(searched).join(close, F.col("own") == F.col("query"), "left").drop("query").withColumn("n_close", F.col("n_close") - 1)
+    return rest.unionByName(found).select(
         "doc_id", "n_chars", "edited_sha256",
         digits("own").alias("fingerprint"), digits("changed").alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),
+        "n_close",
     )

@@ -96,6 +96,20 @@ def test_edits_take_the_next_documents_start(spark, tmp_path):
         assert found[i].near_next == 1 - (a ^ b).bit_count() / 64
 
 
+def test_the_report_counts_close_documents(spark, tmp_path):
+    pick = random.Random(11)
+    rows = [(i, " ".join(f"word{pick.randint(0, 400)}" for _ in range(300))) for i in range(120)]
+    rows += [(150, rows[50][1]), (151, rows[50][1]), (152, rows[50][1] + " a"), (200, None), (201, ""), (None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.edit_report(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    prints = [int(r.fingerprint, 16) for r in found]
+    for r in found:
+        close = sum((int(r.fingerprint, 16) ^ p).bit_count() <= 3 for p in prints) - 1
+        assert r.n_close == (close if r.doc_id is not None and r.doc_id % 50 == 0 else None)
+    assert {r.doc_id: r.n_close for r in found}[50] >= 3
+
+
 def test_each_stage_keeps_the_columns_and_clean_documents(spark, tmp_path):
     pick = random.Random(9)
     passage = " ".join(f"exam{i}" for i in range(30))
