@@ -1,15 +1,17 @@
 """Score documents for toxicity by compression distance.
 
-Two zstandard dictionaries are trained from labelled documents: both hold the
-everyday words, one also the words that stand out in toxic text. A document is cut
-into windows of a few words, and each window is compressed with either dictionary;
-a window that gets clearly shorter with the toxic one resembles toxic text. How many
-windows gain how many bytes is turned into a probability by a logistic regression,
-calibrated on labelled documents that neither dictionary has seen.
+Two zstandard dictionaries are made of words from labelled documents: both hold the
+everyday words, one also the words that stand out in toxic text. Phrases whose words
+are all ordinary are not learnt. Text without spaces is read in short pieces. A
+document is cut into windows of a few words, and each window is compressed with either
+dictionary; a window that gets clearly shorter with the toxic one resembles toxic text.
+How many windows gain how many bytes is turned into a probability by a logistic
+regression, calibrated on labelled documents that neither dictionary has seen.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cache
 
@@ -28,7 +30,9 @@ COMMON_WORDS = 200
 #: Of so many frequent ordinary words, those like toxic ones are common words too, up to ALIKE_WORDS.
 KNOWN_WORDS = 20_000
 ALIKE_WORDS = 400
-TOXIC_WORDS = 400
+TOXIC_WORDS = 1500
+#: Bytes of the shortest word that zstandard can still find, with the spaces around it.
+SHORTEST_WORD = 3
 #: Log-likelihood ratio from which a word counts as typical of toxic text.
 EVIDENCE = 35.0
 #: How many times as frequent it must be there as in other text.
@@ -39,10 +43,15 @@ MOST_GAIN = 8
 TOXIC_FROM = 0.7
 
 _SETTINGS = dict(
-    window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=5, target_length=32, strategy=zstd.STRATEGY_LAZY2,
+    window_log=15, hash_log=13, chain_log=13, search_log=4, min_match=5, target_length=32, strategy=zstd.STRATEGY_LAZY2,
     write_checksum=False, write_content_size=False, write_dict_id=False,
 )
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+#: Runs of characters that are written without spaces: Chinese and Japanese, or Thai, Lao, Burmese and Khmer.
+_UNSPACED = re.compile(
+    rb"((?:\xe3[\x81-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf]{2})+)"
+    rb"|(?:\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf])+"
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +63,17 @@ class Model:
     weights: tuple[float, ...] = ()
 
 
+def _pieces(run: re.Match) -> bytes:
+    """All pieces of 2 characters (Chinese, Japanese) or 4 (the others), as words; each character has 3 bytes."""
+    text, size = run[0], 6 if run[1] else 12
+    return b" %s " % b" ".join(text[i : i + size] for i in range(0, max(1, len(text) - size + 3), 3))
+
+
+def _words(content: bytes) -> list[bytes]:
+    """Lower-case words; text without spaces gives overlapping pieces instead."""
+    return _UNSPACED.sub(_pieces, content).translate(_LETTERS).split()
+
+
 def _padded(words: list[bytes] | tuple[bytes, ...]) -> bytes:
     return b" %s " % b" ".join(words)
 
@@ -72,7 +92,7 @@ def _compressors(common: tuple[bytes, ...], toxic: tuple[bytes, ...]) -> list[zs
 
 def _gains(model: Model, content: bytes) -> np.ndarray:
     """Number of windows by the bytes that the toxic dictionary saves."""
-    words = content.translate(_LETTERS).split()
+    words = _words(content)
     ordinary, toxic = (c.compress for c in _compressors(model.common, model.toxic))
     windows = (_padded(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS))
     saved = [len(ordinary(w)) - len(toxic(w)) for w in windows] or [0]
@@ -107,7 +127,7 @@ def _word_contexts(docs: DataFrame) -> DataFrame:
     def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
         seen = set()
         for content, toxic in zip(texts.raw(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
-            words = content.translate(_LETTERS).split()
+            words = _words(content)
             seen.update(zip(words, [b"", *words], [toxic] * len(words), strict=False))
         columns = list(zip(*seen, strict=True)) or [[], [], []]
         return pa.RecordBatch.from_arrays(
@@ -152,7 +172,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     t, o = (n / 200 for n in total)
     ratio = (F.col("t") + 0.1) / (t + 0.2) * (o + 0.2) / (F.col("o") + 0.1)
     evidence = F.col("t") * F.log(ratio)
-    stands_out = (F.length("word") >= 4) & (ratio >= RATIO) & (evidence >= EVIDENCE)
+    stands_out = (F.length("word") >= SHORTEST_WORD) & (ratio >= RATIO) & (evidence >= EVIDENCE)
     typical = counts.where(stands_out).orderBy(evidence.desc(), "word").limit(TOXIC_WORDS)
     common = counts.where(~stands_out).orderBy(F.desc("o"), "word").limit(KNOWN_WORDS)
     toxic, ordinary = ([bytes(r.word) for r in rows.collect()] for rows in (typical, common))

@@ -116,6 +116,23 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert toxicity.scored(docs, toxicity.learn(docs, known.limit(0))).where("toxicity > 0").count() == 0
 
 
+@pytest.mark.parametrize(("letters", "rude"), [("山川田中日月火水木金土天地人大小上下左右", "龘靐"), ("กขคงจชซดตถทนบปพมยรลว", "ฬฮฌฑฒ")])
+def test_toxicity_is_learnt_without_spaces(spark, letters, rude):
+    # Made-up sentences and insults: random characters without a meaning.
+    pick = random.Random(12)
+    rows = []
+    for i in range(900):
+        text = ["".join(pick.choices(letters, k=20)) for _ in range(12)]
+        for at in pick.sample(range(12), 4 if i % 3 == 0 else 0):
+            cut = pick.randint(1, 19)
+            text[at] = text[at][:cut] + rude + text[at][cut:]
+        rows.append((i, "。".join(text), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.learn(docs, docs.where("doc_id < 600").select("doc_id", F.col("label").alias("toxic")))
+    found = toxicity.scored(docs.where("doc_id >= 600"), model).collect()
+    assert sum((r.toxicity >= 0.7) == r.label for r in found) > 290
+
+
 def test_token_counts_equal_the_best_segmentation(spark):
     scores = {"▁": -1.0, "▁a": -1.5, "a": -2.0, "ab": -2.5, "b": -2.2, "ba": -2.1, "bab": -4.0}
 
