@@ -151,4 +151,5 @@ def benchmark_report(spark: SparkSession, location: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    return find_benchmark(docs, benchmark).where(~is_contaminated()).select(*docs.columns)
+    found = find_benchmark(texts.set_aside(docs, "found"), benchmark)
+    return found.where(~is_contaminated()).drop("found").toDF(*docs.columns)

@@ -24,6 +24,14 @@ def raw(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def set_aside(docs: DataFrame, name: str) -> DataFrame:
+    """docs with its column of that name, if any, under a name that no other column has."""
+    taken, free = {c.lower() for c in docs.columns}, name
+    while free.lower() in taken:
+        free += "_"
+    return docs.withColumnRenamed(name, free)
+
+
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterable], Iterator]:
     """Turn a function of one Arrow batch into one for mapInArrow."""
     return lambda batches: map(work, batches)

@@ -225,4 +225,5 @@ def toxicity_report(spark: SparkSession, location: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below TOXIC_FROM, with their columns unchanged."""
-    return scored(docs, learn(docs, labels)).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    found = scored(texts.set_aside(docs, "toxicity"), learn(docs, labels))
+    return found.where(F.col("toxicity") < TOXIC_FROM).drop("toxicity").toDF(*docs.columns)

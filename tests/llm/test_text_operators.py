@@ -30,6 +30,15 @@ def test_benchmark_windows_hit_and_map_back(spark, monkeypatch):
     assert decontaminate.without_benchmark(docs, items.limit(0)).count() == 4
 
 
+def test_filters_keep_columns_named_like_their_own(spark):
+    docs = spark.createDataFrame([(1, 5, "some text", "x", 0.5)], "doc_id long, Found int, text string, found_ string, toxicity double")
+    items = spark.createDataFrame([("a", "other words")], "item_id string, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for kept in (decontaminate.without_benchmark(docs, items), toxicity.without_toxic(docs, labels)):
+        assert kept.columns == docs.columns
+        assert kept.collect() == docs.collect()
+
+
 def test_licence_phrases_and_notices():
     pick = random.Random(3)
     words = "the gnu general public license apache cc by mit version permission is hereby granted".split()
