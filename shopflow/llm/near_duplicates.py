@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -49,13 +49,18 @@ def fingerprint(content: bytes) -> int:
 
 
 def fingerprinted(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row."""
+    """doc_id, fingerprint and content (a hash of the text) of every row."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = [fingerprint(t) for t in texts.raw(batch.column(1))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64()), batch.column(2)], ["doc_id", "fingerprint", "content"])
 
-    return docs.select(doc_id, text).mapInArrow(texts.per_batch(work), "doc_id long, fingerprint long")
+    rows = docs.select(F.col(doc_id).cast("long"), text, _content(text).alias("content"))
+    return rows.mapInArrow(texts.per_batch(work), "doc_id long, fingerprint long, content long")
+
+
+def _content(text: str) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def _keys(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -136,6 +141,14 @@ def components(links: DataFrame) -> DataFrame:
         links, seen = durable(star(star(links, True), False), "links"), state
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """Per fingerprint: its component and the first row that has it (by id, rows without one last)."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    first = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    groups = components(linked(prints)).withColumnRenamed("node", "fingerprint")
+    return first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, fingerprint and component_id (the smallest id in the group) of every row.
 
@@ -143,10 +156,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     Rows without an id are grouped but never name a group.
     """
     prints = durable(fingerprinted(docs, text, doc_id), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = components(linked(prints)).withColumnRenamed("node", "fingerprint")
-    known = first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = known.groupBy("component").agg(F.min("first").alias("component_id"))
+    known = _grouped(prints)
+    least = known.groupBy("component").agg(F.min("first").doc_id.alias("component_id"))
     named = known.join(least, "component").select("fingerprint", "component_id")
     return salted_join(prints, named, "fingerprint", "inner", hot_keys(prints, "fingerprint")).select("doc_id", "fingerprint", "component_id")
 
@@ -160,9 +171,12 @@ def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with its columns unchanged: the one with the smallest id.
 
-    Of rows that share this id one stays; rows without an id all stay.
+    Rows that share an id, or have none, are documents of their own: one stays unless its text
+    has a near duplicate elsewhere.
     """
-    stays = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    nth = F.row_number().over(W.partitionBy("doc_id").orderBy(F.lit(0)))
-    named = docs.join(stays, "doc_id", "left_semi").withColumn("_nth", nth).where("_nth = 1")
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    known = _grouped(durable(fingerprinted(docs), "fingerprints"))
+    stays = known.groupBy("component").agg(F.min("first").alias("first")).select("first.doc_id", "first.content")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), _content("text").alias("text_hash"))
+    found = rows.join(stays, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("content")), "left_semi")
+    nth = F.row_number().over(W.partitionBy("id", "text_hash").orderBy("id"))
+    return found.withColumn("nth", nth).where("nth = 1").select("row.*")

@@ -60,5 +60,18 @@ def test_one_document_of_each_group_stays(spark):
     assert named == {5: 3, 3: 3, 9: 9, None: 7, 8: 7, 7: 7}
     stay = near_duplicates.without_near_duplicates(docs)
     assert stay.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in stay.collect()) == [0, 3, 7, 9]
+    # The row without an id is blank like 7 and 8.
+    assert sorted(r.doc_id for r in stay.collect()) == [3, 7, 9]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_with_shared_or_missing_ids_keep_every_unique_text(spark):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("abcdefghijklmnop", k=200)) for _ in range(6)]
+    rows = [(1, texts[0], 0), (1, texts[1], 1), (None, texts[2], 2), (None, texts[3], 3), (None, texts[3], 4), (2, texts[1], 5), (3, texts[4], 6), (3, texts[4], 7), (None, texts[5], 8), (4, texts[5], 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, nth int")
+    stay = near_duplicates.without_near_duplicates(docs)
+    assert stay.columns == docs.columns
+    found = stay.collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "3", "4", "None", "None"]
