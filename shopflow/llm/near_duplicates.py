@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from shopflow.llm import golay, texts
 from shopflow.operators.lineage import durable
-from shopflow.operators.skew import hot_keys, salted_join
+from shopflow.operators.skew import key_salts, salted_join
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -159,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     known = _grouped(prints)
     least = known.groupBy("component").agg(F.min("first").doc_id.alias("component_id"))
     named = known.join(least, "component").select("fingerprint", "component_id")
-    return salted_join(prints, named, "fingerprint", "inner", hot_keys(prints, "fingerprint")).select("doc_id", "fingerprint", "component_id")
+    return salted_join(prints, named, "fingerprint", "inner", key_salts(prints, "fingerprint", least_rows=100)).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
