@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.money import exact_sum, to_double
 from shopflow.operators.lineage import durable
+from shopflow.operators.skew import every_salt, salts_of, spread
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -170,23 +171,20 @@ def with_trailing_day_count(
     day: str,
     days: int = 7,
     count_col: str = "rolling_count",
-    hot: Sequence | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Every row of ``df`` with the number of rows of its entity dated within
     the ``days`` calendar days ending on its day (rows with a NULL day count
     the entity's NULL-day rows).
 
     The window runs over daily counts only. They are joined back on (entity, day),
-    where rows of the ``hot`` entities, dated or not, are spread over many
-    partitions and their daily counts repeated for each.
+    where rows of the ``hot`` entities, dated or not, are spread over as many
+    partitions as they fill and their daily counts repeated for each.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.coalesce(F.col(entity).isin(list(hot or [])), F.lit(False))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
-    rows = df.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    salts = salts_of(entity, hot)
+    rows = df.withColumn("_salt", spread(df, salts))
     counts = trailing_day_count(df, entity, day, days, count_col).withColumn(
-        "_salt", F.explode(salts)
+        "_salt", every_salt(salts)
     )
     l, r = rows.alias("l"), counts.alias("r")
     cond = _null_safe_on(l, r, [entity, day]) & (l["_salt"] == r["_salt"])

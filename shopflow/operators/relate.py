@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import exact, exact_net, exceeds, to_double
-from shopflow.operators.skew import SALT, salted_join
+from shopflow.operators.skew import SALT, every_salt, salted_join, salts_of, spread
 
 ORDER_COLUMNS = [
     "order_id",
@@ -28,7 +28,7 @@ CUSTOMER_COLUMNS = ["signup_date", "country", "customer_tier", "email"]
 
 
 def enrich_orders(
-    orders: DataFrame, customers: DataFrame, hot_customers: list | None = None
+    orders: DataFrame, customers: DataFrame, hot_customers: dict | None = None
 ) -> DataFrame:
     """Every cleaned order with its customer's attributes and net amount.
 
@@ -43,7 +43,7 @@ def enrich_orders(
         customers.select("customer_id", *CUSTOMER_COLUMNS),
         "customer_id",
         "left",
-        hot_customers or [],
+        hot_customers,
     )
     return joined.select(
         "customer_id",
@@ -54,7 +54,7 @@ def enrich_orders(
 
 
 def unmatched(
-    rows: DataFrame, parents: DataFrame, key: str, hot: list | None = None
+    rows: DataFrame, parents: DataFrame, key: str, hot: dict | None = None
 ) -> DataFrame:
     """Rows of ``rows`` whose ``key`` equals no ``key`` of ``parents``.
 
@@ -62,26 +62,16 @@ def unmatched(
     they get salts of their own (disjoint from every parent's), so a large
     share of NULL keys spreads over many partitions instead of piling into
     one. Rows of ``hot`` keys are salted too, their parents repeated once per
-    salt. The key comes first in the result, then the other columns of
+    salt (see :func:`shopflow.operators.skew.key_salts`). The key comes first in the result, then the other columns of
     ``rows``.
     """
     others = [c for c in rows.columns if c != key]
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n))
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False)) if hot else F.lit(False)
-    salt = (
-        F.when(F.col(key).isNull(), spread + F.lit(n))
-        .when(is_hot, spread)
-        .otherwise(F.lit(-1))
-    )
+    salts = salts_of(key, hot)
+    salt = F.when(F.col(key).isNull(), -1 - spread(rows, F.lit(n))).otherwise(spread(rows, salts))
     left = rows.withColumns({"_key": F.coalesce(F.col(key), F.lit("")), SALT: salt})
     parent_keys = parents.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_key"),
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                F.array(F.lit(-1))
-            )
-        ).alias(SALT),
+        F.col(key).alias("_key"), every_salt(salts).alias(SALT)
     )
     anti = left.join(parent_keys, ["_key", SALT], "left_anti")
     return anti.select(key, *others)
@@ -144,13 +134,12 @@ def mark_existing(
     and are spread over the partitions by their other columns.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n))
-    salt = F.when(F.col(key).isNull(), spread).otherwise(F.lit(-1).cast("bigint"))
+    salt = F.when(F.col(key).isNull(), spread(rows, F.lit(n))).otherwise(F.lit(-1))
     keys = (
         marks.where(F.col(key).isNotNull())
         .select(key)
         .distinct()
-        .withColumns({"_mark": F.lit(True), SALT: F.lit(-1).cast("bigint")})
+        .withColumns({"_mark": F.lit(True), SALT: F.lit(-1)})
     )
     marked = rows.withColumn(SALT, salt).join(keys, [key, SALT], "left")
     return marked.withColumn(flag, F.coalesce(F.col("_mark"), F.lit(False))).drop("_mark", SALT)

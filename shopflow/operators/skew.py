@@ -2,21 +2,25 @@
 
 A key holding a large share of a fact table (a marketplace account placing a
 sizeable share of all orders) puts all of its rows into one shuffle partition
-of a sort-merge join. Hot keys are found in one frequent-items pass (at most
-``1 / share`` candidates), and the join is salted for those keys only: their fact rows
-spread over many partitions and their few dimension rows are repeated once per
-salt. The result is exactly that of the plain join.
+of a sort-merge join. Hot keys are found in one frequent-items pass and counted, and the
+join is salted for those keys only: their fact rows spread over as many partitions as
+they fill, and their few dimension rows are repeated once per salt. The result is
+exactly that of the plain join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it may hold at least this share of the rows, or more than an
 # even partition does; the summary works down to SMALLEST_SHARE.
 HOT_SHARE = 0.01
 SMALLEST_SHARE = 0.0001
+# A key with no more rows than this never needs salts, however small partitions are.
+LEAST_ROWS = 1000
 # Name of the salt column added while joining.
 SALT = "_salt"
 
@@ -35,39 +39,57 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return sorted(v for v in (found[0] or []) if v is not None)
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    hot: list,
-    salts: int | None = None,
-) -> DataFrame:
+def key_salts(
+    df: DataFrame, key: str, partitions: int | None = None, least_rows: int = LEAST_ROWS
+) -> dict:
+    """Values of ``key`` whose rows would overfill a partition, with how many they fill.
+
+    The candidates of one frequent-items pass are counted exactly, so only keys with
+    more rows than an even partition's share, and than ``least_rows``, are returned.
+    Their salts add up to at most twice the partition count, whatever that is.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = hot_keys(df, key, 1 / n)
+    if not candidates:
+        return {}
+    found = F.when(F.col(key).isin(candidates), F.col(key)).alias("key")
+    # One row for each candidate and one for all other rows.
+    counts = {r["key"]: r["count"] for r in df.select(found).groupBy("key").count().collect()}
+    room = max(sum(counts.values()) / n, least_rows)
+    return {k: math.ceil(c / room) for k, c in counts.items() if k is not None and c > room}
+
+
+def salts_of(key: str, hot: dict | None) -> Column:
+    """How many salts a row's ``key`` has: those of a hot key, else 1."""
+    if not hot:
+        return F.lit(1)
+    known = F.create_map(*[F.lit(x) for item in sorted(hot.items()) for x in item])
+    return F.coalesce(F.try_element_at(known, F.col(key)), F.lit(1))
+
+
+def spread(df: DataFrame, salts: Column) -> Column:
+    """A salt below ``salts`` from a row's own contents, so a recomputed task assigns the same."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), salts).cast("int")
+
+
+def every_salt(salts: Column) -> Column:
+    """Repeats a row once for each salt below ``salts``."""
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: dict | None) -> DataFrame:
     """``left.join(right, key, how)`` with the rows of ``hot`` keys salted.
 
-    Each left row of a hot key gets a salt from 0 to ``salts - 1`` computed
-    from its own contents (so a recomputed task assigns the same salt); the
-    right rows of hot keys are repeated once per salt and all other rows get
-    salt 0. Joining on (key, salt) then spreads every hot key over ``salts``
-    partitions in a single pass over both sides, and each left row still
+    ``hot`` maps keys to their number of salts (see :func:`key_salts`). Each left row
+    of a hot key gets one of its salts and the right rows of the key are repeated
+    once for each. Joining on (key, salt) then spreads every hot key over as many
+    partitions as it fills in a single pass over both sides, and each left row still
     meets every right row of its key exactly once. Valid for inner, left,
     left_semi and left_anti joins.
     """
     if not hot:
         return left.join(right, key, how)
-    n = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    salt = F.when(
-        is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n))
-    ).otherwise(F.lit(0))
-    salted_left = left.withColumn(SALT, salt.cast("int"))
-    salted_right = right.withColumn(
-        SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
+    salts = salts_of(key, hot)
+    salted_left = left.withColumn(SALT, spread(left, salts))
+    salted_right = right.withColumn(SALT, every_salt(salts))
     return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
-

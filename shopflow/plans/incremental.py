@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators.lineage import scratch_space
 from shopflow.plans.model import OrderModel
 from shopflow.plans.publish import dataset_row_counts, publish, published_schemas
 from shopflow.specs import SOURCES
@@ -34,14 +35,16 @@ def ingest_arrivals(
     raw_store: str,
     checkpoint: str,
     fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
     """Append the raw rows of newly arrived export files to the raw store.
 
-    ``arrivals`` maps source name to the folder (or glob) its files land in.
+    ``arrivals`` maps source name to the folder (or glob) its files land in; a
+    backlog is taken ``files_per_trigger`` files at a time.
     """
     for name, source in arrivals.items():
         spec = SOURCES[name]
-        stream = export_stream(spark, source, spec.text_schema(), fmt)
+        stream = export_stream(spark, source, spec.text_schema(), fmt, files_per_trigger)
         writer = stream.writeStream.foreachBatch(batch_writer(_sub(raw_store, name)))
         run_until_caught_up(writer, _sub(checkpoint, name))
 
@@ -62,6 +65,7 @@ def run_incremental_etl(
     work: str,
     output: str,
     fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest new arrivals, then republish every dataset over all rows so far.
 
@@ -69,7 +73,9 @@ def run_incremental_etl(
     same ``work`` resumes where the last run stopped.
     """
     raw_store, checkpoint = _sub(work, "raw"), _sub(work, "checkpoints")
-    ingest_arrivals(spark, arrivals, raw_store, checkpoint, fmt)
-    model = OrderModel(stored_exports(spark, raw_store))
-    publish(model, output)
-    return dataset_row_counts(spark, output, published_schemas(model))
+    ingest_arrivals(spark, arrivals, raw_store, checkpoint, fmt, files_per_trigger)
+    with scratch_space(spark):
+        model = OrderModel(stored_exports(spark, raw_store), reuse_enriched=True)
+        publish(model, output)
+        schemas = published_schemas(model)
+    return dataset_row_counts(spark, output, schemas)

@@ -3,7 +3,7 @@
 ``OrderModel`` holds the raw exports and derives every table of the model on
 first use, so each table is one lazy DataFrame that shares its upstream plan
 with the others. Spark jobs run while building are the search for hot customer
-ids (one frequent-items pass over the order keys) and the stored range slices of the
+ids (two passes over the order keys) and the stored range slices of the
 country ranking.
 """
 
@@ -24,7 +24,7 @@ from shopflow.functions.money import (
 from shopflow.operators import cleanse as cl
 from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
-from shopflow.operators.skew import HOT_SHARE, hot_keys
+from shopflow.operators.skew import key_salts
 from shopflow.sources.ingest import ingest
 from shopflow.sources.raw import read_exports
 from shopflow.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
@@ -53,18 +53,20 @@ class OrderModel:
     """Every derived table of the order analytics, from four raw exports.
 
     ``raw`` maps source name (customers, customer_orders, order_items,
-    order_returns) to an all-text DataFrame in declared column order.
+    order_returns) to an all-text DataFrame in declared column order. Enriched
+    returns clean and join only the returned orders; with ``reuse_enriched`` they
+    come from ``orders_enriched``, for jobs that keep that table at hand.
     """
 
     def __init__(
         self,
         raw: dict[str, DataFrame],
         top_n: int = 10,
-        hot_key_share: float | None = HOT_SHARE,
+        reuse_enriched: bool = False,
     ):
         self.raw = raw
         self.top_n = top_n
-        self.hot_key_share = hot_key_share
+        self.reuse_enriched = reuse_enriched
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str, **kw) -> "OrderModel":
@@ -158,11 +160,9 @@ class OrderModel:
 
     # -- joins ----------------------------------------------------------------
     @cached_property
-    def hot_customers(self) -> list:
-        """Customer ids placing at least ``hot_key_share`` of the orders."""
-        if not self.hot_key_share:
-            return []
-        return hot_keys(self.raw[ORDERS.name], "customer_id", self.hot_key_share)
+    def hot_customers(self) -> dict:
+        """Customer ids whose orders overfill a partition, with their salts."""
+        return key_salts(self.raw[ORDERS.name], "customer_id")
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
@@ -181,6 +181,8 @@ class OrderModel:
     def returns_enriched_exact(self) -> DataFrame:
         """Enriched returns plus the exact net amount ``_net_exact``."""
         returns = self.returns_clean.where(F.col("order_id").isNotNull())
+        if self.reuse_enriched:
+            return rl.enrich_returns(returns, self.orders_enriched)
         returned = self.orders_clean.join(self.returned_order_ids, "order_id", "left_semi")
         orders = rl.enrich_orders(returned, self.customers_clean, self.hot_customers)
         return rl.enrich_returns(returns, orders)

@@ -27,6 +27,7 @@ from shopflow.operators import measures as ms
 from shopflow.operators import relate as rl
 from shopflow.operators.cleanse import drop_exact_duplicates
 from shopflow.operators.skew import salted_join
+from shopflow.plans.event_reports import utc_day
 from shopflow.plans.model import ORDER_MODEL_TABLES, RETURN_ANALYSIS_TABLES, OrderModel
 from shopflow.sources.raw import read_table
 from shopflow.specs import CUSTOMERS
@@ -123,7 +124,7 @@ def late_backfill_orders(spark: SparkSession, location: str) -> DataFrame:
     arrived = log.groupBy("order_id").agg(F.min("received_at").alias("received_at"))
     dated = _model(spark, location).orders_clean.where(F.col("order_date").isNotNull())
     orders = dated.select("order_id", "customer_id", "order_date").join(arrived, "order_id")
-    arrival_day = F.to_date("received_at")
+    arrival_day = utc_day(F.col("received_at"))
     credible = F.when(F.col("order_date") <= arrival_day, F.col("order_date"))
     instants = orders.groupBy("received_at").agg(F.max(credible).alias("_date"))
     instants = instants.withColumn("_day", arrival_day)

@@ -178,13 +178,12 @@ def fill(frames) -> None:
 def publish(model: OrderModel, output: str, concurrent_writes: int = 4) -> None:
     """Write every dataset of the job under ``output``, replacing earlier runs.
 
-    The enriched orders and the matched order lines feed several outputs, so
-    they are cached, filled once, and released afterwards even when a write
-    fails. The twelve writes are independent Spark jobs and are submitted from
+    The enriched orders feed most outputs, so they are cached, filled once, and
+    released afterwards even when a write fails. The twelve writes are independent Spark jobs and are submitted from
     ``concurrent_writes`` threads, so small outputs do not leave the cluster
     idle while large ones run.
     """
-    with cached(model.orders_enriched, model.items_with_orders) as shared:
+    with cached(model.orders_enriched) as shared:
         fill(shared)
         data = job_datasets(model)
         writes = [
@@ -279,7 +278,7 @@ def run_order_etl(
     """
     with scratch_space(spark):
         inputs = read_inputs(spark, input_location, input_format, **csv_options)
-        model = OrderModel(inputs)
+        model = OrderModel(inputs, reuse_enriched=True)
         publish(model, output_location)
         schemas = published_schemas(model)
     return dataset_row_counts(spark, output_location, schemas)
@@ -312,8 +311,8 @@ def enriched_partition_counts(spark: SparkSession, location: str) -> DataFrame:
 def summary_csv_reports(spark: SparkSession, location: str) -> DataFrame:
     """Publish the six summary reports as CSV folders and read them back."""
     base = work_location(spark, "summary")
-    model = OrderModel.from_location(spark, location)
-    with cached(model.orders_enriched, model.items_with_orders) as shared:
+    model = OrderModel.from_location(spark, location, reuse_enriched=True)
+    with cached(model.orders_enriched) as shared:
         fill(shared)
         run_writes([(write_csv_report, model.table(n), _join(base, n)) for n in SUMMARY_REPORTS])
     frames = []

@@ -5,7 +5,8 @@ and are dropped by de-duplication state keyed on it, however late they come.
 Keyed results (current status per order, counts per hour and status, placed
 and delivered times per order) are kept in Spark's state store and emitted in
 update mode; each micro-batch's updated rows go to an update log, and a
-table view reads the last version of every key.
+table view reads the last version of every key. A backlog is read in one
+micro-batch, or ``files_per_trigger`` files at a time.
 """
 
 from __future__ import annotations
@@ -22,15 +23,22 @@ from shopflow.streaming.common import (
 )
 
 
-def _events(spark: SparkSession, source: str, fmt: str) -> DataFrame:
-    return export_stream(spark, source, STATUS_EVENTS_SCHEMA, fmt)
+def _events(
+    spark: SparkSession, source: str, fmt: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    return export_stream(spark, source, STATUS_EVENTS_SCHEMA, fmt, files_per_trigger)
 
 
 def deduplicate_events(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
     """Append every event id once to a Parquet sink (exactly-once file sink)."""
-    distinct = _events(spark, source, fmt).dropDuplicates(["event_id"])
+    distinct = _events(spark, source, fmt, files_per_trigger).dropDuplicates(["event_id"])
     writer = distinct.writeStream.format("parquet").option("path", sink)
     run_until_caught_up(writer.outputMode("append"), checkpoint)
 
@@ -40,11 +48,16 @@ def read_distinct_events(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def maintain_current_status(
-    spark: SparkSession, source: str, log: str, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    log: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
     """Upsert each order's current status: the latest event time, then the
     larger event id. An older late event only raises the event count."""
-    distinct = _events(spark, source, fmt).dropDuplicates(["event_id"])
+    distinct = _events(spark, source, fmt, files_per_trigger).dropDuplicates(["event_id"])
     current = distinct.groupBy("order_id").agg(
         F.max(F.struct("event_time", "event_id", "status")).alias("current"),
         F.count(F.lit(1)).alias("events"),
@@ -66,14 +79,19 @@ def current_status_view(spark: SparkSession, log: str) -> DataFrame:
 
 
 def maintain_hourly_status_counts(
-    spark: SparkSession, source: str, log: str, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    log: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
     """Distinct events per one-hour event-time window and status.
 
     No watermark: a late event still updates its window, so every event
     counts in its own hour however late it arrives.
     """
-    distinct = _events(spark, source, fmt).dropDuplicates(["event_id"])
+    distinct = _events(spark, source, fmt, files_per_trigger).dropDuplicates(["event_id"])
     counts = distinct.groupBy(F.window("event_time", "1 hour"), "status").agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -94,10 +112,15 @@ def hourly_status_view(spark: SparkSession, log: str) -> DataFrame:
 
 
 def maintain_fulfilment(
-    spark: SparkSession, source: str, log: str, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    log: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
     """Per order, the earliest placed and earliest delivered event times."""
-    events = _events(spark, source, fmt)
+    events = _events(spark, source, fmt, files_per_trigger)
     times = events.groupBy("order_id").agg(
         F.min(F.when(F.col("status") == "placed", F.col("event_time"))).alias(
             "placed_at"

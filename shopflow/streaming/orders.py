@@ -45,9 +45,14 @@ def ingest_orders(
     quarantine_sink: str,
     checkpoint: str,
     fmt: str = "parquet",
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Type the order rows that have arrived under ``source`` since the last run."""
-    raw = export_stream(spark, source, ORDERS.text_schema(), fmt)
+    """Type the order rows that have arrived under ``source`` since the last run.
+
+    Each micro-batch is kept while it is written twice, so give a large backlog's
+    number of ``files_per_trigger``.
+    """
+    raw = export_stream(spark, source, ORDERS.text_schema(), fmt, files_per_trigger)
     write_clean, write_rejected = batch_writer(clean_sink), batch_writer(quarantine_sink)
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +81,7 @@ def maintain_rolling_orders(
     sink: str,
     checkpoint: str,
     fmt: str = "parquet",
-    hot_customers: list | None = None,
+    hot_customers: dict | None = None,
     files_per_trigger: int | None = None,
 ) -> None:
     """Append newly arrived enriched orders and their per-day count increments.
@@ -130,7 +135,7 @@ def maintain_category_revenue(
     sink: str,
     checkpoint: str,
     fmt: str = "parquet",
-    hot_customers: list | None = None,
+    hot_customers: dict | None = None,
     files_per_trigger: int | None = None,
 ) -> None:
     """Append monthly category revenue increments of newly matched order lines.

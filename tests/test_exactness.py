@@ -59,7 +59,7 @@ def test_only_a_missing_store_is_empty(spark, tmp_path):
 def test_rows_of_a_busy_account_are_spread(spark):
     rows = [("busy", None, i) for i in range(400)] + [("busy", dt.date(2024, 1, 1), 1), ("busy", dt.date(2024, 1, 7), 2), ("c", None, 3)]
     df = spark.createDataFrame(rows, "c string, d date, v int")
-    counted = with_trailing_day_count(df, "c", "d", 7, "n", hot=["busy"])
+    counted = with_trailing_day_count(df, "c", "d", 7, "n", hot={"busy": 8})
     found = {(r.c, r.d): r.n for r in counted.collect()}
     assert found == {("busy", None): 400, ("busy", dt.date(2024, 1, 1)): 1, ("busy", dt.date(2024, 1, 7)): 2, ("c", None): 1}
     assert counted.count() == len(rows)

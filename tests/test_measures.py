@@ -59,7 +59,7 @@ def test_trailing_count_matches_range_window(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from shopflow.operators.skew import hot_keys, salted_join
+    from shopflow.operators.skew import key_salts, salted_join
 
     # Made-up orders: one account places most of them; one key has no customer.
     orders = [(f"o{i}", "hot" if i % 4 else f"c{i % 7}") for i in range(400)]
@@ -67,12 +67,12 @@ def test_salted_join_equals_plain_join(spark):
     customers = [("hot", "gold"), ("hot", "Gold"), ("c1", "silver"), ("c2", None)]
     left = spark.createDataFrame(orders, "order_id string, customer_id string")
     right = spark.createDataFrame(customers, "customer_id string, tier string")
-    hot = hot_keys(left, "customer_id", 0.05)
-    assert "hot" in hot
+    hot = key_salts(left, "customer_id", 8, least_rows=1)
+    assert hot == {"hot": 6}
     for how in ("left", "inner", "left_anti", "left_semi"):
         plain = sorted(map(tuple, left.join(right, "customer_id", how).collect()), key=str)
         salted = sorted(
-            map(tuple, salted_join(left, right, "customer_id", how, hot, 8).collect()), key=str
+            map(tuple, salted_join(left, right, "customer_id", how, hot).collect()), key=str
         )
         assert salted == plain, how
 

@@ -49,13 +49,30 @@ def test_return_marks_prune_the_returns_scan(spark):
 def test_hot_customers_are_salted_in_the_customer_join(spark):
     from shopflow.plans.model import OrderModel
 
-    model = OrderModel.from_location(spark, data_dir("sf0.01"))
-    assert model.hot_customers, "the stored orders have heavy accounts"
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        model = OrderModel.from_location(spark, data_dir("sf0.1"))
+        assert model.hot_customers, "the stored orders have heavy accounts"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     plan = _plan(model.orders_enriched)
     join_lines = [line for line in plan.splitlines() if "Join" in line and "customer_id" in line]
     assert join_lines and all("_salt" in line for line in join_lines)
 
 
+def test_salted_rows_stay_few_with_many_partitions(spark):
+    from shopflow.operators.skew import every_salt, key_salts, salts_of
+    from shopflow.plans.model import OrderModel
+
+    orders = OrderModel.from_location(spark, data_dir("sf0.1")).orders_clean
+    hot = key_salts(orders, "customer_id", 8000)
+    assert 0 < sum(hot.values()) <= 2 * 8000
+    days = orders.select("customer_id", "order_date").distinct()
+    repeated = days.select("*", every_salt(salts_of("customer_id", hot)))
+    assert repeated.count() - days.count() < orders.count() / 10
+
+
 def test_rolling_window_runs_over_daily_counts(spark):
     plan = _plan(order_reports.rolling_7d_orders(spark, data_dir("sf0.01")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
