@@ -226,3 +226,60 @@ def rate_by(df: DataFrame, dims: Sequence[str], flag: str) -> DataFrame:
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows by ``order``: a per-partition top-n then one merge."""
     return df.orderBy(*order).limit(n)
+
+
+def _sliced(df: DataFrame, order: Sequence[str], slices: int | None) -> DataFrame:
+    """Rows range-partitioned by ``order`` and stored with their ``_slice``, so that every
+    later use sees the same slices."""
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    return durable(ranged.withColumn("_slice", F.spark_partition_id()), "range_slices")
+
+
+def running_sum(
+    df: DataFrame, order: str, value: str, out: str, slices: int | None = None
+) -> DataFrame:
+    """Every row with the sum of ``value`` over all rows up to it by ``order``.
+
+    Rows with equal ``order`` share a sum. The rows are cut into range slices; each
+    slice adds the totals of the earlier ones, of which there is one row per slice,
+    to its own running sum, so no task holds the whole sequence.
+    """
+    tagged = _sliced(df, [order], slices)
+    totals, before, at = {}, [], 0
+    for row in tagged.groupBy("_slice").agg(F.sum(value).alias("total")).collect():
+        totals[row["_slice"]] = row["total"] or 0
+    for part in sorted(totals):
+        before.append((part, at))
+        at += totals[part]
+    starts = df.sparkSession.createDataFrame(before, "_slice int, _before long")
+    local = F.sum(value).over(Window.partitionBy("_slice").orderBy(order))
+    joined = tagged.withColumn("_local", local).join(starts, "_slice")
+    return joined.select(*df.columns, (F.coalesce("_local", F.lit(0)) + F.col("_before")).alias(out))
+
+
+def last_known_within(
+    df: DataFrame, group: str, order: Sequence[str], value: str, slices: int | None = None
+) -> DataFrame:
+    """Every row with ``value`` taken from the last row of its group, up to itself, that has one.
+
+    ``order`` is a total order within the group. A group may be larger than any task
+    can hold: its rows are cut into range slices, and a slice without a value yet
+    takes the last one of the earlier slices, from a table with one row per group and
+    slice. The group must not be NULL.
+    """
+    order = list(order)
+    tagged = _sliced(df, [group, *order], slices)
+    up_to = Window.partitionBy("_slice", group).orderBy(*order)
+    local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(up_to))
+    lasts = tagged.groupBy(group, "_slice").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last")
+    )
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(
+        group, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+    )
+    others = [c for c in df.columns if c != value]
+    return local.join(carried, [group, "_slice"]).select(
+        *others, F.coalesce("_local", "_carried").alias(value)
+    )

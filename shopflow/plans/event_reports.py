@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.measures import previous_within
+from shopflow.operators.measures import last_known_within, previous_within, running_sum
 from shopflow.plans.model import OrderModel
 from shopflow.sources.raw import read_table
 from shopflow.specs import STATUS_EVENTS_SCHEMA, STATUS_EVENTS_TABLE
@@ -146,3 +146,128 @@ def return_lag_by_channel(spark: SparkSession, location: str) -> DataFrame:
         F.avg(F.col("days").cast("double")).alias("avg_days"),
         F.count(F.when(F.col("days") < 0, F.lit(1))).alias("before_delivery"),
     )
+
+
+def _end_of_day(day: Column) -> Column:
+    """The first microsecond after a UTC calendar day, since 1970."""
+    return (F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000)
+
+
+def order_status_at_return(spark: SparkSession, location: str) -> DataFrame:
+    """Every cleaned return with its order's status at the end of the day it is dated.
+
+    Returns and events of one order are put in time order and each return takes the
+    last event before it (ties by event id). An order with a huge number of events
+    is spread over many tasks. Returns without an order id or date have no status.
+    """
+    returns = OrderModel.from_location(spark, location).returns_clean.select(
+        "return_id", "order_id", "return_date", "refund_amount"
+    )
+    datable = F.col("order_id").isNotNull() & F.col("return_date").isNotNull()
+    event = F.struct("status", "event_time", "event_id")
+    asked = returns.where(datable).select(
+        "order_id",
+        _end_of_day(F.col("return_date")).alias("at"),
+        # A return comes before an event of the same instant: that is the next day's.
+        F.lit(-(2**63)).alias("event"),
+        F.struct("return_id", "return_date", "refund_amount").alias("row"),
+    )
+    events = distinct_events(read_status_events(spark, location)).join(
+        returns.select("order_id"), "order_id", "left_semi"
+    )
+    known = events.select(
+        "order_id", F.unix_micros("event_time").alias("at"), F.col("event_id").alias("event"), event.alias("found")
+    )
+    both = asked.unionByName(known, allowMissingColumns=True)
+    filled = last_known_within(both, "order_id", ["at", "event"], "found").where(F.col("row").isNotNull())
+    columns = ["return_id", "order_id", "return_date", "refund_amount"]
+    found = filled.select(
+        "row.return_id",
+        "order_id",
+        "row.return_date",
+        "row.refund_amount",
+        F.col("found.status").alias("status_at_return"),
+        F.col("found.event_time").alias("status_since"),
+        F.col("found.event_id").alias("event_id"),
+    )
+    undated = returns.where(~datable).select(*columns)
+    return found.unionByName(undated, allowMissingColumns=True)
+
+
+def open_orders_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Per UTC day: orders opening and closing, the most open at once, and those left open.
+
+    An order is open from its first placed event to its first delivered or cancelled
+    event after that. Openings and closings are summed per instant, and a running sum
+    over range slices of time gives the open orders at each. An empty change at every
+    midnight makes quiet days appear and carries the orders of earlier days over.
+    """
+    at = F.unix_micros("event_time")
+    events = read_status_events(spark, location).select("order_id", "status", at.alias("at"))
+    opened = events.where("status = 'placed'").groupBy("order_id").agg(F.min("at").alias("opened"))
+    closed = (
+        events.where("status in ('delivered', 'cancelled')")
+        .join(opened, "order_id")
+        .where("at >= opened")
+        .groupBy("order_id")
+        .agg(F.min("at").alias("at"))
+    )
+    day = lambda c: F.floor(F.col(c) / F.lit(86_400_000_000.0))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    moves = opened.select(F.col("opened").alias("at"), one.alias("opened"), none.alias("closed")).union(
+        closed.select("at", none, one)
+    )
+    instants = moves.groupBy("at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    span = instants.agg(F.min(day("at")).alias("first"), F.max(day("at")).alias("last")).dropna()
+    midnight = F.transform(F.sequence("first", "last"), lambda d: d * F.lit(86_400_000_000))
+    midnights = span.select(F.explode(midnight).alias("at"), none.alias("opened"), none.alias("closed"))
+    changes = instants.union(midnights).withColumn("change", F.col("opened") - F.col("closed"))
+    return (
+        running_sum(changes, "at", "change", "open")
+        .groupBy(F.date_from_unix_date(day("at").cast("int")).alias("day"))
+        .agg(
+            F.sum("opened").alias("opened"),
+            F.sum("closed").alias("closed"),
+            F.max("open").alias("peak_open"),
+            F.max_by("open", "at").alias("open_at_end"),
+        )
+    )
+
+
+#: The statuses that may follow each status of an order; None stands for its start.
+LIFE_CYCLE = {
+    None: ["placed"],
+    "placed": ["paid", "cancelled"],
+    "paid": ["packed", "cancelled"],
+    "packed": ["shipped", "cancelled"],
+    "shipped": ["delivery_attempted", "delivered"],
+    "delivery_attempted": ["delivery_attempted", "delivered"],
+    "delivered": ["return_requested"],
+    "return_requested": ["refunded"],
+    "cancelled": ["refunded"],
+}
+
+
+def life_cycle_deviations(spark: SparkSession, location: str) -> DataFrame:
+    """The first event of each order that doesn't fit the usual life cycle.
+
+    While a history fits, its last status alone decides what may follow, so every
+    event is compared with the one before it and the first that doesn't fit counts.
+    """
+    events = distinct_events(read_status_events(spark, location)).select(
+        "order_id", "event_time", "event_id", "status"
+    )
+    pairs = previous_within(events, ["order_id"], ["event_time", "event_id"], "status", "previous_status")
+    fits = F.col("previous_status").isNull() & F.col("status").isin(LIFE_CYCLE[None])
+    for before, after in LIFE_CYCLE.items():
+        if before:
+            fits = fits | ((F.col("previous_status") == before) & F.col("status").isin(after))
+    # NULL if the previous status is missing: only the first event has none.
+    odd = pairs.where(~F.coalesce(fits, F.lit(False)))
+    first = odd.groupBy("order_id").agg(
+        F.min(F.struct("event_time", "event_id", "previous_status", "status")).alias("odd")
+    )
+    upto = events.select("order_id", F.struct("event_time", "event_id").alias("place")).join(first, "order_id")
+    reached = F.col("place") <= F.struct("odd.event_time", "odd.event_id")
+    places = upto.where(reached).groupBy("order_id", "odd").agg(F.count(F.lit(1)).alias("position"))
+    return places.select("order_id", "position", "odd.previous_status", "odd.status", "odd.event_time", "odd.event_id")

@@ -241,6 +241,11 @@ def _rows_where(cond) -> F.Column:
 
 
 def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per source, the defects the job absorbs (see :func:`model_quality`)."""
+    return model_quality(OrderModel.from_location(spark, location))
+
+
+def model_quality(m: OrderModel) -> DataFrame:
     """Per source, the defects the job absorbs, from one aggregate per table.
 
     ``duplicate_rows`` compares the rows entering de-duplication with the rows
@@ -249,7 +254,6 @@ def data_quality_summary(spark: SparkSession, location: str) -> DataFrame:
     counts cleaned rows whose date did not parse; ``orphan_rows`` counts
     orders of unknown customers, orphan lines and orphan returns.
     """
-    m = OrderModel.from_location(spark, location)
     cust, orders, items, rets = CUSTOMERS.name, ORDERS.name, ORDER_ITEMS.name, RETURNS.name
     parts = []
     for spec in SOURCES.values():

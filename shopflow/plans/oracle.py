@@ -743,6 +743,112 @@ SELECT order_id, customer_id, order_date, received_at, latest_date_seen,
   CAST(latest_date_seen - order_date AS INTEGER) AS days_behind
 FROM dated JOIN seen USING (received_at) WHERE order_date < latest_date_seen"""
 
+UNIFIED_CUSTOMER_ACCOUNTS_SQL = _q(
+    f"""SELECT person_id, count(*) AS accounts, min(signup) AS first_signup_date,
+  CAST(sum(n) AS BIGINT) AS order_rows, {_dbl('sum(net)')} AS net_spend
+FROM (SELECT a.customer_id, least(a.customer_id, min(r.b)) AS person_id
+      FROM accounts a LEFT JOIN reach r ON r.a = a.customer_id GROUP BY a.customer_id)
+JOIN (SELECT customer_id, count(o.order_id) AS n, sum({_net('o.total_amount', 'o.discount_pct')}) AS net
+      FROM accounts LEFT JOIN orders_clean o USING (customer_id) GROUP BY customer_id) USING (customer_id)
+LEFT JOIN (SELECT customer_id, min(signup_date) AS signup FROM customers_clean GROUP BY 1) USING (customer_id)
+GROUP BY person_id"""
+).replace("WITH", "WITH RECURSIVE", 1).replace(
+    "\norphan_items AS",
+    """
+accounts AS (SELECT customer_id FROM customers_clean WHERE customer_id IS NOT NULL
+             UNION SELECT customer_id FROM orders_clean),
+emails AS (SELECT DISTINCT customer_id, lower(trim(email)) AS key FROM customers_clean
+           WHERE customer_id IS NOT NULL AND trim(email) <> ''),
+reach(a, b) AS (SELECT x.customer_id, y.customer_id FROM emails x JOIN emails y USING (key)
+  UNION SELECT r.a, y.customer_id FROM reach r JOIN emails x ON x.customer_id = r.b
+                                  JOIN emails y USING (key)),
+orphan_items AS""",
+    1,
+)
+
+CUSTOMER_RFM_SCORES_SQL = _q(
+    f"""SELECT customer_id, last_order_date, distinct_orders, {_dbl('spend')} AS net_spend,
+  {', '.join(
+      f"CASE WHEN {c} IS NOT NULL THEN CAST(1 + 5 * (rank() OVER (ORDER BY {c} NULLS LAST) - 1) // count({c}) OVER () AS INTEGER) END AS {name}"
+      for c, name in [('last_order_date', 'recency_score'), ('distinct_orders', 'frequency_score'), ('spend', 'monetary_score')]
+  )}
+FROM (SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id) AS distinct_orders,
+        sum({_net('total_amount', 'discount_pct')}) AS spend
+      FROM orders_clean GROUP BY customer_id)"""
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q(
+    """, baskets AS (SELECT DISTINCT order_id, product_id FROM items_clean
+  WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM orders_clean)),
+held AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS n
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT p.product_id,
+  CAST(row_number() OVER (PARTITION BY p.product_id ORDER BY p.n DESC, companion_id) AS INTEGER) AS position,
+  companion_id, p.n AS orders_together, p.n / h.n AS confidence,
+  p.n / h.n / (c.n / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+FROM pairs p JOIN held h USING (product_id) JOIN held c ON c.product_id = companion_id
+QUALIFY position <= 5"""
+)
+
+ORDER_TOTAL_CHECK_SQL = _q(
+    f"""SELECT order_id, customer_id, total_amount, coalesce(n, 0) AS lines, {_dbl('total')} AS lines_total,
+  {_dbl(f"{_exact('total_amount')} - total")} AS difference,
+  CASE WHEN n IS NULL THEN 'no_lines' WHEN total_amount IS NULL OR missing THEN 'unknown'
+       WHEN {_exact('total_amount')} = total THEN 'equal' ELSE 'different' END AS outcome
+FROM orders_clean LEFT JOIN (
+  SELECT order_id, count(*) AS n, sum(CAST(quantity AS DECIMAL(12,0)) * {_exact('unit_price')}) AS total,
+    bool_or(quantity IS NULL OR unit_price IS NULL) AS missing
+  FROM items_clean WHERE order_id IS NOT NULL GROUP BY 1) USING (order_id)"""
+)
+
+REFUNDS_BY_PRODUCT_SQL = _q(
+    f"""SELECT product_id, {_dbl('sum(revenue)')} AS line_revenue,
+  sum(CAST(revenue AS DOUBLE) * coalesce(refund, 0) / total) AS refunds,
+  sum(CAST(revenue AS DOUBLE) * coalesce(refund, 0) / total) / {_dbl('sum(revenue)')} AS refund_rate
+FROM (SELECT *, CAST(sum(revenue) OVER (PARTITION BY order_id) AS DOUBLE) AS total
+      FROM (SELECT order_id, product_id, CAST(quantity AS DECIMAL(12,0)) * {_exact('unit_price')} AS revenue
+            FROM items_clean WHERE order_id IN (SELECT order_id FROM orders_clean))
+      WHERE revenue > 0)
+LEFT JOIN (SELECT order_id, CAST(sum({_exact('refund_amount')}) AS DOUBLE) AS refund
+           FROM returns_clean GROUP BY 1) USING (order_id)
+GROUP BY product_id"""
+)
+
+ORDER_STATUS_AT_RETURN_SQL = _q(
+    """SELECT return_id, order_id, return_date, refund_amount, e.status AS status_at_return,
+  e.event_time AS status_since, e.event_id
+FROM (SELECT *, row_number() OVER () AS n FROM returns_clean) r
+LEFT JOIN (SELECT r.n, arg_max(e, (event_time, event_id)) AS e
+  FROM (SELECT *, row_number() OVER () AS n FROM returns_clean) r JOIN order_status_events e
+    ON e.order_id = r.order_id AND e.event_time < CAST(r.return_date + 1 AS TIMESTAMP)
+  GROUP BY r.n) USING (n)"""
+).replace("\nreturns_clean AS (", "\nreturns_clean AS MATERIALIZED (", 1)
+
+OPEN_ORDERS_BY_DAY_SQL = """WITH opened AS (
+  SELECT order_id, min(event_time) AS o FROM order_status_events WHERE status = 'placed' GROUP BY 1),
+spans AS (SELECT o.order_id, o, min(event_time) AS c FROM opened o LEFT JOIN order_status_events e
+  ON e.order_id = o.order_id AND status IN ('delivered', 'cancelled') AND event_time >= o GROUP BY 1, 2),
+moves AS (SELECT CAST(o AS TIMESTAMP) AS t, 1 AS d FROM spans
+  UNION ALL SELECT CAST(c AS TIMESTAMP), -1 FROM spans WHERE c IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(date_trunc('day', t)), max(date_trunc('day', t)), INTERVAL 1 DAY)) AS day FROM moves),
+levels AS (SELECT t, sum(sum(d)) OVER (ORDER BY t) AS n, sum(d) AS d FROM (
+  SELECT * FROM moves UNION ALL SELECT day, 0 FROM days) GROUP BY t)
+SELECT CAST(days.day AS DATE) AS day,
+  (SELECT count(*) FROM moves WHERE d = 1 AND date_trunc('day', t) = days.day) AS opened,
+  (SELECT count(*) FROM moves WHERE d = -1 AND date_trunc('day', t) = days.day) AS closed,
+  CAST(max(n) AS BIGINT) AS peak_open, CAST(arg_max(n, t) AS BIGINT) AS open_at_end
+FROM days JOIN levels ON date_trunc('day', t) = days.day GROUP BY days.day"""
+
+LIFE_CYCLE_DEVIATIONS_SQL = f"""SELECT order_id, position, previous_status, status, event_time, event_id
+FROM (SELECT *, row_number() OVER o AS position, lag(status) OVER o AS previous_status
+      FROM {_EVENTS} WINDOW o AS (PARTITION BY order_id ORDER BY event_time, event_id))
+WHERE coalesce(previous_status, '') || '>' || status NOT IN ('>placed', 'placed>paid', 'placed>cancelled',
+  'paid>packed', 'paid>cancelled', 'packed>shipped', 'packed>cancelled', 'shipped>delivery_attempted',
+  'shipped>delivered', 'delivery_attempted>delivery_attempted', 'delivery_attempted>delivered',
+  'delivered>return_requested', 'return_requested>refunded', 'cancelled>refunded')
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY position) = 1"""
+
 ORACLE_SQL: dict[str, str] = {
     "raw_orders_scan": RAW_ORDERS_SCAN_SQL,
     "customer_tier_history": CUSTOMER_TIER_HISTORY_SQL,
@@ -816,4 +922,12 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_items_csv": ORPHAN_ITEMS_CSV_SQL,
     "rejected_rows_publish": REJECTED_ROWS_PUBLISH_SQL,
     "returns_enriched_publish": RETURNS_ENRICHED_PUBLISH_SQL,
+    "unified_customer_accounts": UNIFIED_CUSTOMER_ACCOUNTS_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_total_check": ORDER_TOTAL_CHECK_SQL,
+    "refunds_by_product": REFUNDS_BY_PRODUCT_SQL,
+    "order_status_at_return": ORDER_STATUS_AT_RETURN_SQL,
+    "open_orders_by_day": OPEN_ORDERS_BY_DAY_SQL,
+    "life_cycle_deviations": LIFE_CYCLE_DEVIATIONS_SQL,
 }

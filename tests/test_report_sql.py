@@ -8,10 +8,26 @@ import os
 import pytest
 from conftest import assert_same_rows, data_dir, data_root, duck_for
 
-from shopflow.plans import approx_reports, event_reports, ingest_reports, order_reports, publish
+from shopflow.plans import (
+    approx_reports,
+    basket_reports,
+    customer_reports,
+    event_reports,
+    ingest_reports,
+    order_reports,
+    publish,
+)
 from shopflow.plans.oracle import ORACLE_SQL
 
-MODULES = (ingest_reports, order_reports, event_reports, approx_reports, publish)
+MODULES = (
+    ingest_reports,
+    order_reports,
+    event_reports,
+    approx_reports,
+    customer_reports,
+    basket_reports,
+    publish,
+)
 
 
 def report(name: str):
