@@ -9,10 +9,7 @@ row is a checkpoint from which decoding can start, so readers split the work fre
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,55 +17,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shopflow.llm import rans, texts
+from shopflow.llm import rans, texts, tokens
 from shopflow.operators.lineage import durable, work_location
 
 END_ID = 2
 BLOCK_TOKENS = 1_000_000
-TOKENIZER = "byte_bpe_50k.json"
-#: A task remembers the ids of so many pieces of text, and of as many older ones.
-KNOWN_PIECES = 150_000
-
-#: A space before anything but white space always starts a new pre-token of a byte-level tokenizer.
-_PIECES = re.compile(r"(?= \S)")
 _BLOCK = "part int, offset long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
-class Encoder:
-    """Ids of texts as 32-bit integers; a piece met again within a while isn't tokenised again."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.recent, self.older = Tokenizer.from_file(path), {}, {}
-
-    def __call__(self, contents: list[str]) -> list[bytes]:
-        if len(self.recent) > KNOWN_PIECES:
-            self.recent, self.older = {}, self.recent
-        pieces = [_PIECES.split(t) for t in contents]
-        missing = {p for text in pieces for p in text}.difference(self.recent)
-        self.recent.update((p, self.older[p]) for p in missing.intersection(self.older))
-        new = list(missing.difference(self.older))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.recent.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
-        return [b"".join(map(self.recent.__getitem__, text)) for text in pieces]
-
-
-def _groups(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[list, list[bytes]]]:
+def _groups(batches: Iterable[pa.RecordBatch], encode: tokens.Encoder) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Runs of documents of about BLOCK_TOKENS tokens, each with its end id."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([END_ID], np.uint32)
     doc_ids, contents, size = [], [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             rows = batch.slice(at, 1000)
-            known = encoder([t or "" for t in rows.column("text").to_pylist()])
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), known, strict=True):
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encode(texts.raw(rows.column("text"))), strict=True):
                 doc_ids.append(doc_id)
-                contents.append(ids + end)
-                size += len(contents[-1]) // 4
+                contents.append(np.append(ids, end))
+                size += len(ids) + 1
                 if size >= BLOCK_TOKENS:
                     yield doc_ids, contents
                     doc_ids, contents, size = [], [], 0
@@ -81,11 +49,13 @@ def _tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
-        for doc_ids, contents in _groups(batches, Encoder(tokenizer)):
-            lengths = [len(c) // 4 for c in contents]
-            row = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": lengths, "payload": b"".join(contents)}
+        for doc_ids, contents in _groups(batches, tokens.encoder(tokenizer)):
+            lengths = [len(c) for c in contents]
+            row = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": lengths, "payload": np.concatenate(contents).astype("<u4").tobytes()}
             offset += sum(lengths)
             yield pa.RecordBatch.from_pylist([row], schema)
+        # The process serves later stages too, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     schema = pa.schema(
         [("part", pa.int32()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())]
@@ -184,7 +154,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 def tokenised_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Write docs to a new token file set in the session's shared folder and index it."""
     path = work_location(docs.sparkSession, "token-files")
-    write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_tokens(docs, path, tokens.tokenizer_path(tokenizer))
     return token_index(docs.sparkSession, path)
 
 

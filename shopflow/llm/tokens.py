@@ -19,9 +19,9 @@ from shopflow.llm.hashing import Spans, byte_names
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Pieces that a process remembers, by 64-bit hash, before it starts afresh; each takes about 40 bytes.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 600_000
 #: Texts are cut up in runs of about so many bytes.
-RUN_BYTES = 4_000_000
+RUN_BYTES = 1_000_000
 
 OTHER, LETTER, DIGIT, MARK, APOSTROPHE, SPACE, LINE = range(7)
 _SOLID = (LETTER, DIGIT, MARK, APOSTROPHE)
@@ -66,6 +66,16 @@ def piece_starts(joined: bytes) -> np.ndarray:
     return starts
 
 
+def _hashes(pieces: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each piece. A few at a time, as each byte takes about 100 meanwhile."""
+    _, offsets, data = pieces.buffers()
+    data, ends, found = memoryview(data), np.frombuffer(offsets, np.int32)[: len(pieces) + 1], [np.zeros(0, np.uint64)]
+    for at in range(0, len(pieces), 10_000):
+        some = ends[at : at + 10_001]
+        found.append(Spans(byte_names(data[some[0] : some[-1]])).of(some[:-1] - some[0], some[1:] - some[0]))
+    return np.concatenate(found)
+
+
 class Encoder:
     """Token ids of texts, equal to the tokenizer's own without added special tokens."""
 
@@ -84,25 +94,31 @@ class Encoder:
         """Where the ids of each of these distinct pieces stand, after learning the new ones."""
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        _, offsets, data = pieces.buffers()
-        ends = np.frombuffer(offsets, np.int32)[: len(pieces) + 1]
-        hashes = Spans(byte_names(data)).of(ends[:-1], ends[1:])
+        hashes = _hashes(pieces)
         at = np.searchsorted(self.hashes, hashes)
         new = np.ones(len(pieces), bool)
         inside = at < len(self.hashes)
         new[inside] = self.hashes[at[inside]] != hashes[inside]
         if new.any():
-            texts = pieces.filter(pa.array(new)).cast(pa.string()).to_pylist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids, sizes = self._tokenised(pieces.filter(pa.array(new)).cast(pa.string()))
             order = np.argsort(hashes[new])
-            places = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(found), dtype=np.int32)
+            places = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(sizes), dtype=np.int32)
             self.hashes = np.insert(self.hashes, at[new][order], hashes[new][order])
             self.places = np.insert(self.places, at[new][order], places[order])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int32)])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int32)])
             at = np.searchsorted(self.hashes, hashes)
         return self.places[at]
 
+    def _tokenised(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids, one after another, and how many each has. A few at a time, as each takes about 1 KB meanwhile."""
+        ids, sizes = [], []
+        for at in range(0, len(pieces), 5000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + 5000].to_pylist(), add_special_tokens=False)]
+            ids.append(np.array([i for some in found for i in some], np.uint32))
+            sizes += map(len, found)
+        return np.concatenate(ids), np.array(sizes)
+
     def _run(self, contents: list[bytes]) -> list[np.ndarray]:
         joined = b"".join(contents)
         if not joined:

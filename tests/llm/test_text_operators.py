@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm import decontaminate, licences, rans, token_counts, token_files, toxicity
+from shopflow.llm import decontaminate, licences, rans, token_counts, token_files, tokens, toxicity
 
 
 def test_benchmark_windows_hit_and_map_back(spark, monkeypatch):
@@ -188,7 +188,7 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path, monkeypatch):
     pick = random.Random(6)
     odd = ["", " ", "a  b", "a   b \n c", "x\n\n  y", "tab\t z", "  q   r", "it's  's", "end ", "123 456", None]
     rows = [(i, pick.choice(odd) if i % 2 else " ".join(pick.choices(["mill", "river", "Ünder", "9"], k=30))) for i in range(80)]
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER)
     docs = spark.createDataFrame(pick.sample(rows, 80), "doc_id long, text string").withColumn("start", F.lit("clash"))
     token_files.write_tokens(docs, str(tmp_path / "set"), tokenizer)
     found = {r.doc_id: tuple(r)[1:] for r in token_files.token_index(spark, str(tmp_path / "set")).collect()}
