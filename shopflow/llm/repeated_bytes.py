@@ -1,11 +1,11 @@
-"""Remove byte strings that occur more than once, by a depth-limited radix sort of suffixes.
+"""Remove byte strings that occur more than once, by grouping suffixes to a limited depth.
 
 Only the first WIDTH bytes of a suffix matter: suffixes that agree so far are repeated
-strings, and how they would be ordered beyond is never asked. The most significant digit is
+strings, and how they would be ordered beyond is never asked. Suffixes are first dealt by
 a DIGIT-byte piece of those bytes, the one with the smallest hash, so that neighbouring
-suffixes share it and move as one. Each pass sorts by further digits what the pass before left
-undecided; a suffix alone in its group is dropped, and groups equal to the full depth are
-exactly the repeated strings.
+suffixes share it and move as one. What this leaves undecided is grouped by a 64-bit hash of
+all WIDTH bytes in place of sorting by one byte after another; a suffix alone in its group
+is dropped, and the other groups are the repeated strings.
 """
 
 from __future__ import annotations

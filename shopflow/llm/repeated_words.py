@@ -6,7 +6,7 @@ they stand for and the choice of pairs depends on the names alone, so all tasks
 and equal passages turn into equal symbols except near their ends. How far a symbol depends on
 its surroundings is tracked; each window is represented by the highest symbol that depends
 on nothing outside it, which any equal window contains too. Shared symbols reveal the
-candidates, whose words are then compared in full.
+candidates, whose windows are then compared by 64-bit hashes of all their words.
 """
 
 from __future__ import annotations
