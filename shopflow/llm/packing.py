@@ -70,7 +70,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id:
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, row = tokens.encoder(tokenizer), TaskContext.get().partitionId() << 33
-        kind = _id_type(encode)
+        kind = encode.id_type
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some, found = batch.slice(at, 1000), []
@@ -87,10 +87,6 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "row long, doc_id long, piece int, start long, length long, ids binary")
 
 
-def _id_type(encode: tokens.Encoder) -> str:
-    return "<u2" if encode.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-
-
 def packed(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Every piece of docs (doc_id, text) with its place: doc_id, piece, start, length, ids, sequence_id, offset.
 
@@ -104,7 +100,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_T
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, base = Packer(size), TaskContext.get().partitionId() << 40
-        kind = _id_type(tokens.encoder(path))
+        kind = tokens.encoder(path).id_type
         for batch in batches:
             places = np.array([packer.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
             ids = pa.array([np.frombuffer(i, kind).astype("<u4").tobytes() for i in batch.column("ids").to_pylist()], pa.binary())

@@ -45,13 +45,14 @@ def _groups(batches: Iterable[pa.RecordBatch], encode: tokens.Encoder) -> Iterat
 
 
 def _tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Blocks of plain ids in id order; offset counts a partition's tokens before the block."""
+    """Blocks of plain ids, in the encoder's id_type, in id order; offset counts a partition's tokens before the block."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
+        kind = tokens.encoder(tokenizer).id_type
         for doc_ids, contents in _groups(batches, tokens.encoder(tokenizer)):
             lengths = [len(c) for c in contents]
-            row = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": lengths, "payload": np.concatenate(contents).astype("<u4").tobytes()}
+            row = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": lengths, "payload": np.concatenate(contents).astype(kind).tobytes()}
             offset += sum(lengths)
             yield pa.RecordBatch.from_pylist([row], schema)
         # The process serves later stages too, which need the memory.
@@ -65,14 +66,14 @@ def _tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
     return rows.mapInArrow(work, _BLOCK)
 
 
-def _counts(blocks: DataFrame) -> DataFrame:
+def _counts(blocks: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs: token, n."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for payload in batch.column("payload").to_pylist():
-                found = np.bincount(np.frombuffer(payload, "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(payload, kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -111,8 +112,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     side by side; NULL ids come first.
     """
     spark = docs.sparkSession
+    kind = tokens.encoder(tokenizer).id_type
     blocks = durable(_tokenised(docs, tokenizer), "tokens", "zstd")
-    counts = durable(_counts(blocks), "token-counts")
+    counts = durable(_counts(blocks, kind), "token-counts")
     frequency = rans.scaled(_table(counts, "n"))
     used = np.flatnonzero(frequency)
     table = pa.table({"token": used, "frequency": frequency[used].astype(np.int64)})
@@ -124,7 +126,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     for row in sorted(totals):
         before[row.part], at = at, at + row.n
     base = F.create_map(*(F.lit(x) for item in before.items() for x in item)) if before else F.lit(None)
-    coded = _recoded(blocks, frequency, lambda payload, table: rans.encode(np.frombuffer(payload, "<u4"), table))
+    coded = _recoded(blocks, frequency, lambda payload, table: rans.encode(np.frombuffer(payload, kind).astype(np.uint32), table))
     first = (F.col("offset") + base[F.col("part")]).cast("long") if before else F.col("offset")
     coded.select(first.alias("first"), "doc_ids", "lengths", "payload").write.option("compression", "none").parquet(f"{path}/blocks")
 
