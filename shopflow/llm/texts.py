@@ -34,7 +34,13 @@ def set_aside(docs: DataFrame, name: str) -> DataFrame:
 
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterable], Iterator]:
     """Turn a function of one Arrow batch into one for mapInArrow."""
-    return lambda batches: map(work, batches)
+
+    def all_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(work, batches)
+        # The process serves later stages too, which need the memory.
+        pa.default_memory_pool().release_unused()
+
+    return all_batches
 
 
 def hex_digest(column: Column | str) -> Column:

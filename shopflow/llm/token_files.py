@@ -90,8 +90,12 @@ def _table(rows: DataFrame, value: str) -> np.ndarray:
     return out
 
 
-def _recoded(blocks: DataFrame, frequency: np.ndarray, code) -> DataFrame:
-    """Blocks with each payload passed through code(payload, table)."""
+def _recoded(blocks: DataFrame, frequency: np.ndarray, code, then=iter, schema: str | None = None) -> DataFrame:
+    """Blocks with each payload passed through code(payload, table).
+
+    then, which gives rows of schema, reads them in the same process: two mapInArrow steps
+    in a row would take two processes for each running task.
+    """
     shared = blocks.sparkSession.sparkContext.broadcast(frequency)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +106,7 @@ def _recoded(blocks: DataFrame, frequency: np.ndarray, code) -> DataFrame:
                 payload = pa.array([code(row.column("payload")[0].as_py(), table)], pa.binary())
                 yield row.set_column(row.schema.get_field_index("payload"), "payload", payload)
 
-    return blocks.mapInArrow(work, blocks.schema)
+    return blocks.mapInArrow(lambda batches: then(work(batches)), schema or blocks.schema)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
@@ -131,11 +135,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     coded.select(first.alias("first"), "doc_ids", "lengths", "payload").write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks under path with payload decoded to plain ids (little-endian, 32 bits each)."""
+def _decoded(spark: SparkSession, path: str, *then) -> DataFrame:
     frequency = _table(spark.read.parquet(f"{path}/table"), "frequency")
     blocks = spark.read.parquet(f"{path}/blocks")
-    return _recoded(blocks, frequency, lambda payload, table: rans.decode(payload, table).astype("<u4").tobytes())
+    return _recoded(blocks, frequency, lambda payload, table: rans.decode(payload, table).astype("<u4").tobytes(), *then)
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks under path with payload decoded to plain ids (little-endian, 32 bits each)."""
+    return _decoded(spark, path)
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +158,7 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document, from the files: doc_id, start among all tokens, n_tokens, ids_crc32."""
-    return read_tokens(spark, path).mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _decoded(spark, path, _documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenised_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
