@@ -152,3 +152,27 @@ def test_csv_scan_summary_counts_empty_strings_read_as_null(spark, folder):
     write_csv_export(stored, path)
     out = csv_scan_summary(spec, stored, read_csv_export(spark, path, spec)).first()
     assert (out.source, out.rows, out.empty_to_null) == ("order_returns", 2, 2)
+
+
+def test_exports_in_another_dialect_keep_every_field(spark, folder):
+    """Made-up rows with separators, quotes and line breaks inside fields, and an empty order id."""
+    dialect = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": ""}
+    order = dict(zip(ORDERS.names, ORDER_ROWS[0], strict=True))
+    back = dict(zip(RETURNS.names, RETURN_ROWS[0], strict=True)) | {"order_id": order["order_id"]}
+    reasons = ["torn:\nbox", 'said "no"; left', " déjà vu ", "", None, "back\\slash"]
+    returns = [tuple((back | {"return_id": f"D{i}", "reason": r}).values()) for i, r in enumerate(reasons)]
+    orders = [*ORDER_ROWS, tuple((order | {"order_id": ""}).values()), tuple((order | {"order_id": None}).values())]
+    raw = _raw(spark, orders) | {RETURNS.name: spark.createDataFrame(returns, RETURNS.text_schema())}
+    stored, out = os.path.join(folder, "exports"), os.path.join(folder, "out")
+    for name, df in raw.items():
+        write_csv_export(df, os.path.join(stored, name), quoteAll="true", **dialect)
+    pub.run_order_etl(spark, stored, out, "csv", **dialect)
+    published = pub.read_published(spark, out)
+    assert {r.reason for r in published["returns_enriched"].collect()} == set(reasons)
+    expected = OrderModel(raw)
+    for name in ("orders_enriched", "returns_enriched"):
+        rows = getattr(expected, name)
+        got = published[name].select(*rows.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    ids = [r.order_id for r in published["orders_enriched"].collect()]
+    assert "" in ids and None not in ids
