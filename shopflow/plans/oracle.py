@@ -66,6 +66,11 @@ def _dbl(c: str) -> str:
     return f"CAST(CAST({c} AS VARCHAR) AS DOUBLE)"
 
 
+def net_spend_sql() -> str:
+    """SQL for the exact net amount of a group of order rows."""
+    return _dbl(f"sum({_net('total_amount', 'discount_pct')})")
+
+
 def _month(c: str) -> str:
     return f"strftime({c}, '%Y-%m')"
 
@@ -532,7 +537,7 @@ FROM {_DATED_PAIRS} WHERE return_date < order_date"""
 CUSTOMER_ORDER_SUMMARY_SQL = _q(
     f"""SELECT customer_id, count(*) AS order_rows, count(DISTINCT order_id) AS distinct_orders,
   min(order_date) AS first_order_date, max(order_date) AS last_order_date,
-  {_dbl(f"sum({_net('total_amount', 'discount_pct')})")} AS net_spend
+  {net_spend_sql()} AS net_spend
 FROM orders_clean GROUP BY customer_id"""
 )
 

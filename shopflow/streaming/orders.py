@@ -66,9 +66,10 @@ def read_typed_orders(spark: SparkSession, clean_sink: str) -> DataFrame:
     return read_batches(spark, clean_sink, ORDERS.typed_schema())
 
 
-def _clean_order_stream(
+def clean_order_stream(
     spark: SparkSession, source: str, fmt: str, files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Typed and cleaned order rows, each exact duplicate once."""
     raw = export_stream(spark, source, ORDERS.text_schema(), fmt, files_per_trigger)
     deduped = typed_rows(raw, ORDERS).dropDuplicates()
     return normalise(drop_missing_keys(deduped, ORDERS.required_keys), ORDERS)
@@ -88,7 +89,7 @@ def maintain_rolling_orders(
 
     Orders of ``hot_customers`` are spread over many tasks in the customer join.
     """
-    orders = _clean_order_stream(spark, source, fmt, files_per_trigger)
+    orders = clean_order_stream(spark, source, fmt, files_per_trigger)
     enriched = enrich_orders(orders, customers_clean, hot_customers)
     write_rows = batch_writer(_sub(sink, "rows"))
     write_days = batch_writer(_sub(sink, "days"))
@@ -148,7 +149,7 @@ def maintain_category_revenue(
     )
     items = typed_rows(raw_items, ORDER_ITEMS).dropDuplicates()
     items = items.where(F.col("order_id").isNotNull())
-    clean = _clean_order_stream(spark, orders_source, fmt, files_per_trigger)
+    clean = clean_order_stream(spark, orders_source, fmt, files_per_trigger)
     orders = enrich_orders(clean, customers_clean, hot_customers)
     lines = items.join(orders.select("order_id", "order_date"), "order_id", "inner")
     write = batch_writer(sink)
