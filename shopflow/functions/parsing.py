@@ -84,6 +84,17 @@ def count_of_valid(c: Column | str) -> Column:
     return F.substring_index(F.trim(_col(c)), ".", 1).try_cast("int")
 
 
+def plain_number(c: Column | str) -> Column:
+    """Number text without surrounding spaces, a leading dollar sign or thousands commas.
+
+    Commas go if a decimal point follows the last one or exactly three digits follow
+    each: ``$1,234.50`` becomes ``1234.50``, while ``12,50`` stays as it is.
+    """
+    t = F.regexp_replace(F.trim(_col(c)), r"^\$", "")
+    grouped = F.substring_index(t, ",", -1).contains(".") | ~t.rlike(r",(?![0-9]{3}(?![0-9]))")
+    return F.when(grouped, F.replace(t, F.lit(","), F.lit(""))).otherwise(t)
+
+
 def parse_failed(raw: Column | str, value: Column) -> Column:
     """A present (non-blank) value whose reading gave NULL."""
     return ~is_blank(raw) & value.isNull()

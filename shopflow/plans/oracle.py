@@ -11,6 +11,8 @@ as Spark's cast of wide decimals does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 # Finite decimal text and whole-number text (full-match patterns).
 _DECIMAL = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _WHOLE = r"([+-]?[0-9]+)([.][0-9]*)?"
@@ -630,6 +632,35 @@ UNION ALL SELECT 'returns_rejected', (SELECT count(*) FROM returns_rejected)
 UNION ALL SELECT 'returns_enriched', (SELECT count(*) FROM returns_joined)"""
 )
 
+
+
+def _plain(c: str) -> str:
+    t = f"regexp_replace(trim({c}), '^[$]', '')"
+    return (
+        f"(CASE WHEN regexp_matches({t}, ',[^,]*[.][^,]*$') "
+        f"OR regexp_full_match({t}, '[^,]*(,[0-9]{{3}}([^0-9,][^,]*)?)+') "
+        f"THEN replace({t}, ',', '') ELSE {t} END)"
+    )
+
+
+def _repaired(table: str, fails: str, numbers: dict[str, Callable[[str], str]]) -> str:
+    """The table with plain number texts in failing rows that read with them."""
+    still = " OR ".join(_fails(_plain(c), read(_plain(c))) for c, read in numbers.items())
+    texts = ", ".join(f"CASE WHEN {fails} AND NOT ({still}) THEN {_plain(c)} ELSE {c} END AS {c}" for c in numbers)
+    return f"(SELECT * REPLACE ({texts}) FROM {table})"
+
+
+_REPLAYED_SQL = ORDER_ETL_JOB_SQL
+for _table, _failing, _numbers in (
+    ("customer_orders", _ORDERS_FAIL, {"total_amount": _amount, "discount_pct": _amount}),
+    ("order_items", _ITEMS_FAIL, {"quantity": _count, "unit_price": _amount}),
+    ("order_returns", _RETURNS_FAIL, {"refund_amount": _amount}),
+):
+    _REPLAYED_SQL = _REPLAYED_SQL.replace(f"FROM {_table})", f"FROM {_repaired(_table, _failing, _numbers)})", 1)
+
+QUARANTINE_REPLAY_SQL = f"""SELECT dataset, b.rows AS rows_before, a.rows AS rows_after
+FROM ({ORDER_ETL_JOB_SQL}) b JOIN ({_REPLAYED_SQL}) a USING (dataset)"""
+
 ENRICHED_PARTITION_COUNTS_SQL = _q(
     """SELECT CAST(year(order_date) AS INTEGER) AS order_year,
   CAST(month(order_date) AS INTEGER) AS order_month, count(*) AS rows
@@ -921,6 +952,7 @@ ORACLE_SQL: dict[str, str] = {
     "feed_order_coverage": FEED_ORDER_COVERAGE_SQL,
     "return_lag_by_channel": RETURN_LAG_BY_CHANNEL_SQL,
     "order_etl_job": ORDER_ETL_JOB_SQL,
+    "quarantine_replay": QUARANTINE_REPLAY_SQL,
     "enriched_orders_parquet": ENRICHED_ORDERS_PARQUET_SQL,
     "enriched_partition_counts": ENRICHED_PARTITION_COUNTS_SQL,
     "summary_csv_reports": SUMMARY_CSV_REPORTS_SQL,

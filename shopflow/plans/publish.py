@@ -264,6 +264,15 @@ def read_inputs(
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def publish_exports(spark: SparkSession, exports: dict[str, DataFrame], output: str) -> DataFrame:
+    """Run the batch job on raw exports; returns the row count of every dataset as read back."""
+    with scratch_space(spark):
+        model = OrderModel(exports, reuse_enriched=True)
+        publish(model, output)
+        schemas = published_schemas(model)
+    return dataset_row_counts(spark, output, schemas)
+
+
 def run_order_etl(
     spark: SparkSession,
     input_location: str,
@@ -276,12 +285,8 @@ def run_order_etl(
     Returns the row count of every dataset as read back from the output.
     Rerunning on the same input publishes the same rows again.
     """
-    with scratch_space(spark):
-        inputs = read_inputs(spark, input_location, input_format, **csv_options)
-        model = OrderModel(inputs, reuse_enriched=True)
-        publish(model, output_location)
-        schemas = published_schemas(model)
-    return dataset_row_counts(spark, output_location, schemas)
+    inputs = read_inputs(spark, input_location, input_format, **csv_options)
+    return publish_exports(spark, inputs, output_location)
 
 
 # -- registered reports ---------------------------------------------------------------

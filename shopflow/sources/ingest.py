@@ -8,6 +8,7 @@ shuffle and the two sides together are exactly the raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from shopflow.functions.parsing import (
     amount_of_valid,
     count_fails,
     count_of_valid,
+    plain_number,
 )
 from shopflow.specs import AMOUNT, COUNT, SourceSpec
 
@@ -34,9 +36,9 @@ class Ingested(NamedTuple):
     rejected: DataFrame
 
 
-def failure(spec: SourceSpec) -> Column:
-    """True when any present number field of the row fails its rule."""
-    flags = [_FAILURES[k](F.col(c)) for c, k in spec.numeric]
+def failure(spec: SourceSpec, text: Callable[[str], Column] = F.col) -> Column:
+    """True when any present number field of the row fails its rule; ``text`` gives a field's text."""
+    flags = [_FAILURES[k](text(c)) for c, k in spec.numeric]
     return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
@@ -63,3 +65,13 @@ def rejected_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
 def ingest(raw: DataFrame, spec: SourceSpec) -> Ingested:
     """Split one raw export into typed and rejected rows."""
     return Ingested(typed_rows(raw, spec), rejected_rows(raw, spec))
+
+
+def repairable(spec: SourceSpec) -> Column:
+    """True for a rejected row whose number fields all read in plain form."""
+    return failure(spec) & ~failure(spec, plain_number)
+
+
+def with_plain_numbers(rows: DataFrame, spec: SourceSpec) -> DataFrame:
+    """``rows`` with the text of every number field in plain form."""
+    return rows.withColumns({c: plain_number(c) for c, _ in spec.numeric})

@@ -16,6 +16,7 @@ from shopflow.plans import (
     ingest_reports,
     order_reports,
     publish,
+    replay,
 )
 from shopflow.plans.oracle import ORACLE_SQL
 
@@ -27,6 +28,7 @@ MODULES = (
     customer_reports,
     basket_reports,
     publish,
+    replay,
 )
 
 
