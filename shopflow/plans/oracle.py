@@ -661,6 +661,23 @@ for _table, _failing, _numbers in (
 QUARANTINE_REPLAY_SQL = f"""SELECT dataset, b.rows AS rows_before, a.rows AS rows_after
 FROM ({ORDER_ETL_JOB_SQL}) b JOIN ({_REPLAYED_SQL}) a USING (dataset)"""
 
+_NAMING_CUSTOMERS = {
+    "orders_enriched": "enriched",
+    "rolling_7d_orders": "enriched",
+    "customer_country_rank": "spend",
+    "top_refund_customers": f"({TOP_REFUND_CUSTOMERS_SQL})",
+    "orders_rejected": "orders_rejected",
+    "returns_enriched": "returns_joined",
+}
+_ERASED_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS erased_rows FROM {rows} WHERE customer_id IN (SELECT customer_id FROM inactive)"
+    for name, rows in _NAMING_CUSTOMERS.items()
+)
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""{BASE_CTES}, inactive AS (
+  SELECT customer_id FROM orders_clean GROUP BY customer_id HAVING max(order_date) < DATE '2024-06-30' - 365)
+SELECT dataset, j.rows, coalesce(erased_rows, 0) AS erased_rows
+FROM ({ORDER_ETL_JOB_SQL}) j LEFT JOIN ({_ERASED_ROWS}) USING (dataset)"""
+
 ENRICHED_PARTITION_COUNTS_SQL = _q(
     """SELECT CAST(year(order_date) AS INTEGER) AS order_year,
   CAST(month(order_date) AS INTEGER) AS order_month, count(*) AS rows
@@ -952,6 +969,7 @@ ORACLE_SQL: dict[str, str] = {
     "feed_order_coverage": FEED_ORDER_COVERAGE_SQL,
     "return_lag_by_channel": RETURN_LAG_BY_CHANNEL_SQL,
     "order_etl_job": ORDER_ETL_JOB_SQL,
+    "inactive_customer_erasure": INACTIVE_CUSTOMER_ERASURE_SQL,
     "quarantine_replay": QUARANTINE_REPLAY_SQL,
     "enriched_orders_parquet": ENRICHED_ORDERS_PARQUET_SQL,
     "enriched_partition_counts": ENRICHED_PARTITION_COUNTS_SQL,

@@ -12,6 +12,7 @@ from shopflow.plans import (
     approx_reports,
     basket_reports,
     customer_reports,
+    erasure,
     event_reports,
     ingest_reports,
     order_reports,
