@@ -26,6 +26,9 @@ from shopflow.operators.skew import key_salts, salted_join
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
+#: Keys and links are many times more than their stored source suggests, so Spark's size
+#: estimates would have it broadcast tables that the driver can't hold.
+JOIN = "merge"
 #: Fingerprints under one key that are compared by one task; larger keys are cut into squares.
 BUCKET = 2000
 
@@ -111,7 +114,7 @@ def linked(prints: DataFrame) -> DataFrame:
     # A filed fingerprint goes to every column of its row of squares, a seeking one to every row of its column.
     own = lambda n: F.pmod(F.xxhash64("fingerprint"), F.col(n))
     every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
-    met = keys.join(shared, "key")
+    met = keys.join(shared.hint(JOIN), "key")
     filed = met.where("not seeks").select("key", own("rows").alias("r"), every("columns").alias("c"), "fingerprint", "seeks")
     seeking = met.where("seeks").select("key", every("rows").alias("r"), own("columns").alias("c"), "fingerprint", "seeks")
     one = lambda side: F.collect_list(F.when(side, F.col("fingerprint")))
@@ -129,7 +132,7 @@ def components(links: DataFrame) -> DataFrame:
     def star(links: DataFrame, above: bool) -> DataFrame:
         both = links.union(links.select("b", "a")) if above else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        tied = both.join(least, "a")
+        tied = both.join(least.hint(JOIN), "a")
         rows = tied.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if above else tied.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
         return rows.where("a <> b").distinct()
 
@@ -146,7 +149,7 @@ def _grouped(prints: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
     first = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
     groups = components(linked(prints)).withColumnRenamed("node", "fingerprint")
-    return first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return first.join(groups.hint(JOIN), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -158,8 +161,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     prints = durable(fingerprinted(docs, text, doc_id), "fingerprints")
     known = _grouped(prints)
     least = known.groupBy("component").agg(F.min("first").doc_id.alias("component_id"))
-    named = known.join(least, "component").select("fingerprint", "component_id")
-    return salted_join(prints, named, "fingerprint", "inner", key_salts(prints, "fingerprint", least_rows=100)).select("doc_id", "fingerprint", "component_id")
+    named = known.join(least.hint(JOIN), "component").select("fingerprint", "component_id")
+    return salted_join(prints, named.hint(JOIN), "fingerprint", "inner", key_salts(prints, "fingerprint", least_rows=100)).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
@@ -177,6 +180,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     known = _grouped(durable(fingerprinted(docs), "fingerprints"))
     stays = known.groupBy("component").agg(F.min("first").alias("first")).select("first.doc_id", "first.content")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), _content("text").alias("text_hash"))
-    found = rows.join(stays, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("content")), "left_semi")
+    found = rows.join(stays.hint(JOIN), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("content")), "left_semi")
     nth = F.row_number().over(W.partitionBy("id", "text_hash").orderBy("id"))
     return found.withColumn("nth", nth).where("nth = 1").select("row.*")

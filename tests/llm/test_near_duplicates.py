@@ -75,3 +75,8 @@ def test_rows_with_shared_or_missing_ids_keep_every_unique_text(spark):
     found = stay.collect()
     assert sorted(r.text for r in found) == sorted(texts)
     assert sorted(str(r.doc_id) for r in found) == ["1", "1", "3", "4", "None", "None"]
+
+
+def test_no_table_of_keys_is_broadcast(spark):
+    prints = spark.createDataFrame([(v,) for v in range(50)], "fingerprint long")
+    assert "Broadcast" not in linked(prints)._jdf.queryExecution().executedPlan().toString()
