@@ -89,3 +89,13 @@ def test_reports_carry_the_times_and_do_not_depend_on_the_batches(spark, tmp_pat
     assert found[0] == found[1]
     silent = next(r for r in found[0] if r[0] == "silent")
     assert silent[2] - silent[1] == dt.timedelta(days=7)
+
+
+def test_orders_judged_together_do_not_mix(spark, tmp_path):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    for k, rows in enumerate(DELIVERIES):
+        path = os.path.join(landing, f"export-{k}")
+        spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA).coalesce(1).write.parquet(path)
+    source = f"{landing}/export-*/*.parquet"
+    report_overdue_orders(spark, source, sink, str(tmp_path / "checkpoint"), files_per_trigger=1, groups=1)
+    assert _reported(spark, sink) == sorted(OVERDUE_ON_DAY_18 | {"recent"})
