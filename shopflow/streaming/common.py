@@ -68,8 +68,24 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None):
-    """All micro-batch outputs under ``path``, without the batch column.
+def new_rows(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the distinct ``rows`` of a batch that no earlier one stored; returns all rows so far.
+
+    Column ``is_new`` marks those of this batch. NULL equals NULL.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    earlier = read_batches(spark, path, schema, batch_id).withColumn("is_new", F.lit(False))
+    seen = rows.withColumn("is_new", F.lit(True)).unionByName(earlier)
+    fresh = seen.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+    batch_writer(path)(fresh.drop("is_new"), batch_id)
+    stored = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    return earlier.unionByName(stored.withColumn("is_new", F.lit(True)))
+
+
+def read_batches(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, before: int | None = None
+) -> DataFrame:
+    """All micro-batch outputs under ``path``, or those of the batches ``before`` one, without the batch column.
 
     ``schema`` describes the rows; with it, a path that does not exist yet holds
     none. Any other failure, such as a damaged file, is an error.
@@ -77,7 +93,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is None:
         return spark.read.parquet(path).drop(BATCH_COLUMN)
     try:
-        return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+        found = spark.read.schema(schema).parquet(path)
+        if before is not None and BATCH_COLUMN in found.columns:
+            found = found.where(F.col(BATCH_COLUMN) < before)
+        return found.drop(BATCH_COLUMN)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

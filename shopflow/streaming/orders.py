@@ -9,8 +9,8 @@
 * :func:`maintain_category_revenue` joins arriving order lines to arriving
   orders in either order and keeps monthly category revenue current.
 
-Exact duplicates are dropped by streaming de-duplication state, so a copy
-arriving in a later file is never counted twice.
+Exact duplicates are dropped, also across batches, so a copy arriving in a later
+file is never counted twice.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from shopflow.streaming.common import (
     batch_writer,
     each_batch_once,
     export_stream,
+    new_rows,
     read_batches,
     run_until_caught_up,
 )
@@ -141,32 +142,43 @@ def maintain_category_revenue(
 ) -> None:
     """Append monthly category revenue increments of newly matched order lines.
 
-    Lines and orders are held in join state until their partner arrives;
-    lines whose order never arrives never count.
+    Lines and orders are stored until their partner arrives; lines whose order
+    never arrives never count. Each batch joins what is new on either side to all
+    rows so far. They are kept as files and not as stream state, which takes several
+    times the room in memory and a look-up for every row.
     """
-    raw_items = export_stream(
-        spark, items_source, ORDER_ITEMS.text_schema(), fmt, files_per_trigger
-    )
-    items = typed_rows(raw_items, ORDER_ITEMS).dropDuplicates()
-    items = items.where(F.col("order_id").isNotNull())
-    clean = clean_order_stream(spark, orders_source, fmt, files_per_trigger)
-    orders = enrich_orders(clean, customers_clean, hot_customers)
-    lines = items.join(orders.select("order_id", "order_date"), "order_id", "inner")
-    write = batch_writer(sink)
+    sources = {"line": (items_source, ORDER_ITEMS), "order": (orders_source, ORDERS)}
+    streams = [
+        export_stream(spark, path, spec.text_schema(), fmt, files_per_trigger).select(
+            *[(F.struct(*spec.names) if name == side else F.lit(None).cast(other.text_schema())).alias(name) for name, (_, other) in sources.items()]
+        )
+        for side, (path, spec) in sources.items()
+    ]
+    write = batch_writer(_sub(sink, "revenue"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy(
+        typed = {
+            name: typed_rows(batch.where(F.col(name).isNotNull()).select(f"{name}.*"), spec)
+            for name, (_, spec) in sources.items()
+        }
+        lines = new_rows(typed["line"].where(F.col("order_id").isNotNull()), _sub(sink, "lines"), batch_id)
+        orders = new_rows(drop_missing_keys(typed["order"], ORDERS.required_keys), _sub(sink, "orders"), batch_id)
+        enriched = enrich_orders(normalise(orders, ORDERS), customers_clean, hot_customers, ("is_new",))
+        dated = enriched.select("order_id", "order_date", F.col("is_new").alias("_new_order"))
+        matched = lines.join(dated, "order_id").where(F.col("is_new") | F.col("_new_order"))
+        increments = matched.groupBy(
             F.date_format("order_date", "yyyy-MM").alias("order_month"), "category"
         ).agg(exact_sum(exact_line_revenue("quantity", "unit_price")).alias("revenue"))
         write(increments, batch_id)
 
-    run_until_caught_up(lines.writeStream.foreachBatch(apply), checkpoint)
+    both = streams[0].unionByName(streams[1])
+    run_until_caught_up(both.writeStream.foreachBatch(apply), checkpoint)
 
 
 def category_revenue_view(spark: SparkSession, sink: str) -> DataFrame:
     """Monthly category revenue and shares over everything matched so far."""
     summed = (
-        read_batches(spark, sink)
+        read_batches(spark, _sub(sink, "revenue"))
         .groupBy("order_month", "category")
         .agg(exact_sum("revenue").alias("_revenue"))
     )

@@ -178,6 +178,21 @@ def test_category_revenue_waits_for_orders(spark):
     )
 
 
+def test_category_revenue_holds_no_rows_in_stream_state(spark):
+    work = tempfile.mkdtemp(prefix="shopflow-stream-")
+    for k in range(2):  # the second delivery repeats every row of the first
+        _deliver(spark, ITEM_ROWS, ORDER_ITEMS.text_schema(), f"{work}/items", k)
+        _deliver(spark, ORDER_ROWS, ORDERS.text_schema(), f"{work}/orders", k)
+        sor.maintain_category_revenue(
+            spark, _glob(f"{work}/items"), _glob(f"{work}/orders"), _customers(spark),
+            f"{work}/sink", f"{work}/ck",
+        )
+    assert not os.path.exists(f"{work}/ck/state")
+    assert _rows(sor.category_revenue_view(spark, f"{work}/sink")) == _rows(
+        _batch_model(spark).category_revenue_share
+    )
+
+
 def test_order_ingest_from_csv_exports_keeps_raw_text(spark):
     from shopflow.sources.raw import write_csv_export
 
