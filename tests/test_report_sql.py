@@ -30,6 +30,7 @@ MODULES = (
     basket_reports,
     publish,
     replay,
+    erasure,
 )
 
 
