@@ -113,24 +113,20 @@ def refunds_by_product(spark: SparkSession, location: str) -> DataFrame:
     m = OrderModel.from_location(spark, location)
     revenue = exact_line_revenue("quantity", "unit_price")
     lines = (
-        m.order_items_clean.join(m.clean_order_ids, "order_id", "left_semi")
+        m.order_lines.join(m.clean_order_ids, "order_id", "left_semi")
         .withColumn("_revenue", revenue)
         .where(to_double("_revenue") > 0)
         .groupBy("order_id", "product_id")
         .agg(exact_sum("_revenue").alias("_revenue"))
+        .withColumn("_total", exact_sum("_revenue", Window.partitionBy("order_id")))
     )
     refunds = (
         m.returns_clean.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(exact_sum(exact("refund_amount")).alias("_refund"))
     )
-    totals = lines.groupBy("order_id").agg(exact_sum("_revenue").alias("_total"))
-    rates = refunds.join(totals, "order_id").select(
-        "order_id", (to_double("_refund") / to_double("_total")).alias("_rate")
-    )
-    shared = lines.join(rates, "order_id", "left").withColumn(
-        "_refund", to_double("_revenue") * F.coalesce("_rate", F.lit(0.0))
-    )
+    rate = F.coalesce(to_double("_refund") / to_double("_total"), F.lit(0.0))
+    shared = lines.join(refunds, "order_id", "left").withColumn("_refund", to_double("_revenue") * rate)
     summed = shared.groupBy("product_id").agg(
         to_double(exact_sum("_revenue")).alias("line_revenue"), F.sum("_refund").alias("refunds")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.graph import connected_components
 from shopflow.operators.measures import last_known_within, running_sum
-from shopflow.plans.basket_reports import basket_pairs
+from shopflow.operators.skew import gathered
+from shopflow.plans.basket_reports import basket_pairs, refunds_by_product
 from shopflow.plans.customer_reports import account_persons, month_pairs, monthly_customer_sketches, united_sketches
 
 
@@ -70,3 +71,27 @@ def test_returning_customers_stay_within_the_stated_error(spark):
         allowed = 0.05 * len(first | later)
         assert abs(r.returning_customers - len(first & later)) <= allowed
         assert abs(r.lost_customers - len(first - later)) <= allowed
+
+
+def test_refunds_remove_duplicate_lines_after_moving_them(spark, tmp_path):
+    """Made-up lines: no task collects the distinct lines of a whole input split."""
+    line = "item_id string, order_id string, product_id string, quantity string, unit_price string, category string"
+    tables = {
+        "order_items": ([("I1", "O1", "P1", "1", "30", "a")] * 2 + [("I2", "O1", "P2", "1", "10", "a"), ("I3", None, "P1", "1", "5", "a")], line),
+        "customer_orders": ([("O1", "C1", "2024-01-01", "shipped", "40", "0")], "order_id string, customer_id string, order_date string, status string, total_amount string, discount_pct string"),
+        "order_returns": ([("R1", "O1", "2024-01-05", "damaged", "8")], "return_id string, order_id string, return_date string, reason string, refund_amount string"),
+        "customers": ([("C1", "2023-01-01", "Kenya", "gold", "c1@example.com")], "customer_id string, signup_date string, country string, customer_tier string, email string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    df = refunds_by_product(spark, str(tmp_path))
+    assert {(r.product_id, r.line_revenue, r.refunds) for r in df.collect()} == {("P1", 30.0, 6.0), ("P2", 10.0, 2.0)}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [order_id" in plan
+
+
+def test_gathering_uses_more_partitions_for_more_rows(spark):
+    rows = spark.range(1000).selectExpr("cast(id as string) AS key")
+    assert gathered(rows, "key", rows, rows_of_task=20).rdd.getNumPartitions() == 50
+    one_key = spark.range(3000).selectExpr("'a' AS key")
+    assert gathered(one_key, "key", one_key).rdd.getNumPartitions() == one_key.rdd.getNumPartitions()
