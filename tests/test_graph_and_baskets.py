@@ -94,4 +94,4 @@ def test_gathering_uses_more_partitions_for_more_rows(spark):
     rows = spark.range(1000).selectExpr("cast(id as string) AS key")
     assert gathered(rows, "key", rows, rows_of_task=20).rdd.getNumPartitions() == 50
     one_key = spark.range(3000).selectExpr("'a' AS key")
-    assert gathered(one_key, "key", one_key).rdd.getNumPartitions() == one_key.rdd.getNumPartitions()
+    assert gathered(one_key, "key", one_key, rows_of_task=1000).rdd.getNumPartitions() == one_key.rdd.getNumPartitions()

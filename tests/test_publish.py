@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from conftest import data_dir
 from test_model import CUSTOMER_ROWS, ITEM_ROWS, ORDER_ROWS, RETURN_ROWS
 
+from shopflow.operators.measures import with_trailing_day_count
 from shopflow.plans import publish as pub
 from shopflow.plans.model import OrderModel
 from shopflow.sources.raw import read_csv_export, write_csv_export
@@ -176,3 +179,25 @@ def test_exports_in_another_dialect_keep_every_field(spark, folder):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     ids = [r.order_id for r in published["orders_enriched"].collect()]
     assert "" in ids and None not in ids
+
+
+def test_job_moves_lines_and_orders_once_for_all_reports(spark):
+    """The batch job's tables equal those of single reports, and joins find their rows in place."""
+    location = data_dir("sf0.001")
+    single, job = (OrderModel.from_location(spark, location, reuse_enriched=r) for r in (False, True))
+    for name in ("orders_enriched", "orphan_items", "items_with_orders", "return_rate_by_category"):
+        columns = single.table(name).columns
+        assert job.table(name).columns == columns
+        assert Counter(job.table(name).collect()) == Counter(single.table(name).collect())
+    counted = job.rolling_7d_orders._jdf.queryExecution().optimizedPlan().toString()
+    assert counted.count("RepartitionByExpression [customer_id") == 1
+    assert "Join Inner" not in counted
+
+
+def test_trailing_counts_without_heavy_entities_equal_joined_ones(spark):
+    """Made-up days, some missing and some repeated."""
+    rows = [(f"c{i % 3}", None if i % 7 == 0 else f"2024-01-{1 + i * i % 28:02d}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "entity string, day string, id int").withColumn("day", F.to_date("day"))
+    plain, in_place = (with_trailing_day_count(df, "entity", "day", 7, "n", hot) for hot in (None, {}))
+    assert in_place.dtypes == plain.dtypes
+    assert Counter(in_place.collect()) == Counter(plain.collect())
