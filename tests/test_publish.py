@@ -201,3 +201,18 @@ def test_trailing_counts_without_heavy_entities_equal_joined_ones(spark):
     plain, in_place = (with_trailing_day_count(df, "entity", "day", 7, "n", hot) for hot in (None, {}))
     assert in_place.dtypes == plain.dtypes
     assert Counter(in_place.collect()) == Counter(plain.collect())
+
+
+def test_job_joins_lines_and_orders_once_for_all_reports(spark):
+    """Reports on lines read the stored join; lines of unknown and of nameless orders stay apart."""
+    orders = [*ORDER_ROWS, ORDER_ROWS[0][:3] + ("again", *ORDER_ROWS[0][4:])]
+    lines = [*ITEM_ROWS, ("I90", None, "P1", "1", "2.00", "toys"), ("I91", "O404", "P1", "1", "2.00", "toys")]
+    raw = _raw(spark, orders) | {ORDER_ITEMS.name: spark.createDataFrame(lines, ORDER_ITEMS.text_schema())}
+    single, job = (OrderModel(raw, reuse_enriched=r) for r in (False, True))
+    # Each report reads the stored lines; orphans also the nameless lines, the rate also the returns.
+    tables_read = {"orphan_items": 2, "category_revenue_share": 1, "return_rate_by_category": 2}
+    with pub.cached(job.orders_enriched, job.dated_lines):
+        for name, tables in tables_read.items():
+            assert job.table(name).columns == single.table(name).columns
+            assert Counter(job.table(name).collect()) == Counter(single.table(name).collect())
+            assert job.table(name)._jdf.queryExecution().withCachedData().collectLeaves().size() == tables
