@@ -6,6 +6,7 @@ rows really differ are replaced. The files of all other months stay untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -14,42 +15,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators.lineage import durable
-from shopflow.operators.measures import with_trailing_day_count
+from shopflow.operators.measures import with_trailing_day_count_in_place
+from shopflow.operators.skew import SALT
 from shopflow.plans.model import OrderModel
-from shopflow.plans.publish import PARTITION_COLUMNS, with_partition_columns
+from shopflow.plans.publish import PARTITION_COLUMNS, cached, with_partition_columns
 
 #: A day's orders count on that day and the six after it.
 DAYS = 7
 
 
-def _month(day: Column) -> Column:
-    """Months since year 0, so that months are plain numbers; NULL for no date."""
-    return F.year(day) * 12 + F.month(day) - 1
+#: Stands for the month of a missing date; no date is so late.
+NO_MONTH = 1_000_000
+
 
+def _month(day: Column) -> Column:
+    """Months since January 1970, so that months are plain numbers.
 
-def _is_one_of(month: Column, months: set) -> Column:
-    """Whether ``month`` is among ``months``, where None stands for NULL."""
-    known = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
-    return known | month.isNull() if None in months else known
+    The day is named only once, as filters read it from its text wherever it is named.
+    """
+    months = F.months_between(F.trunc(day, "month"), F.lit(dt.date(1970, 1, 1)))
+    return F.coalesce(months.cast("int"), F.lit(NO_MONTH))
 
 
 def touched_months(arrived: DataFrame) -> set:
-    """Months whose counts newly arrived orders (order_date) can change; None for undated ones."""
+    """Months whose counts newly arrived orders (order_date) can change."""
     reach = F.explode(F.array("order_date", F.date_add("order_date", DAYS - 1))).alias("day")
     return {r[0] for r in arrived.select(reach).select(_month(F.col("day"))).distinct().collect()}
 
 
-def rolling_months(model: OrderModel, months: set) -> DataFrame:
-    """The enriched orders of ``months`` with their trailing seven-day counts and partition columns.
+def orders_near(model: OrderModel, months: set) -> DataFrame:
+    """The enriched orders of ``months`` and of the month before each, whose last days count in it.
+
+    They are gathered by customer and salt.
+    """
+    near = months | {m - 1 for m in months}
+    return model.enriched_by_customer.where(_month(F.col("order_date")).isin(near))
+
+
+def rolling_months(near: DataFrame, months: set, hot_customers: dict) -> DataFrame:
+    """The orders of ``months`` with their trailing seven-day counts and partition columns.
 
-    Only orders dated in these months or up to six days before are read.
+    ``near`` comes from :func:`orders_near`.
     """
-    day = F.col("order_date")
-    near = _is_one_of(_month(day), months) | _is_one_of(_month(F.date_add(day, DAYS - 1)), months)
-    counted = with_trailing_day_count(
-        model.orders_enriched.where(near), "customer_id", "order_date", DAYS, "rolling_7d_order_count", model.hot_customers
+    counted = with_trailing_day_count_in_place(
+        near, "customer_id", "order_date", DAYS, "rolling_7d_order_count", hot_customers
     )
-    return with_partition_columns(counted.where(_is_one_of(_month(day), months)))
+    return with_partition_columns(counted.where(_month(F.col("order_date")).isin(months)).drop(SALT))
 
 
 def _contents(rows: DataFrame) -> DataFrame:
@@ -73,12 +84,14 @@ def _published(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def refresh_rolling_orders(model: OrderModel, arrived: DataFrame, path: str) -> DataFrame:
     """Bring the rolling counts published under ``path`` up to date and say what changed.
 
-    ``model`` spans all orders so far, ``arrived`` has the cleaned new ones. Returns one
+    ``model`` spans all orders so far, ``arrived`` has the ``order_date`` of the cleaned new ones. Returns one
     row per partition now published: order_year, order_month, rows, rewritten. A run that
     stops half-way is repaired by the next one over the same arrivals.
     """
     spark = arrived.sparkSession
-    new = durable(rolling_months(model, touched_months(arrived)), "refreshed-months")
+    months = touched_months(arrived)
+    with cached(orders_near(model, months)) as (near,):
+        new = durable(rolling_months(near, months, model.hot_customers), "refreshed-months")
     same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in PARTITION_COLUMNS])
     old = _contents(_published(spark, path, new.schema)).alias("old")
     differs = F.col("new.rows").isNotNull() & ~(

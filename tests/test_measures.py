@@ -90,3 +90,21 @@ def test_previous_within_matches_lag_with_hot_group(spark):
     got = previous_within(df, ["o"], ["t", "e"], "s", "prev", slices=16)
     want = df.withColumn("prev", F.lag("s").over(Window.partitionBy("o").orderBy("t", "e")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_spread_entities_are_counted_in_place(spark):
+    """Rows of a busy entity lie in several partitions, and none is moved to be counted. Made-up days."""
+    from shopflow.operators.measures import with_trailing_day_count_in_place
+    from shopflow.operators.skew import SALT, gathered_salted
+
+    rows = [("busy" if i % 3 else f"c{i % 5}", None if i % 7 == 0 else f"2024-01-{1 + i * i % 28:02d}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "entity string, day string, id int").withColumn("day", F.to_date("day"))
+    hot = {"busy": 5}
+    placed = gathered_salted(df, "entity", df, hot)
+    assert placed.where("entity = 'busy'").select(SALT).distinct().count() == 5
+    got = with_trailing_day_count_in_place(placed, "entity", "day", 7, "n", hot)
+    want = with_trailing_day_count(df, "entity", "day", 7, "n")
+    assert got.drop(SALT).dtypes == want.dtypes
+    assert sorted(map(str, got.drop(SALT).collect())) == sorted(map(str, want.collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan
