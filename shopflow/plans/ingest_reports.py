@@ -18,7 +18,9 @@ from shopflow.functions.parsing import (
     export_date,
     parse_failed,
 )
+from shopflow.operators import cleanse as cl
 from shopflow.operators.relate import unmatched
+from shopflow.operators.skew import SALT, salted_join
 from shopflow.plans.model import OrderModel
 from shopflow.sources.ingest import failure
 from shopflow.sources.raw import read_export
@@ -265,8 +267,19 @@ def model_quality(m: OrderModel) -> DataFrame:
                 rejected_rows=_rows_where(failure(spec)),
             )
         )
-    keys_missing = F.col("order_id").isNull() | F.col("customer_id").isNull()
-    order_date = export_date(F.col("order_date"))
+    # Orders and lines are moved once, by the key that tells orphans, before duplicates are removed.
+    placed = salted_join(
+        m.orders_by_customer.select("customer_id", "order_date", SALT),
+        m.clean_customer_ids.distinct().withColumn("_known", F.lit(True)),
+        "customer_id",
+        "left",
+        m.hot_customers,
+    ).select("order_date", "_known", F.lit(False).alias("_keyless"))
+    keyless = cl.drop_exact_duplicates(cl.missing_key_rows(m.orders_typed, ORDERS.required_keys))
+    all_orders = placed.unionByName(keyless.select(F.lit(True).alias("_keyless")), allowMissingColumns=True)
+    parents = m.clean_order_ids.distinct().withColumn("_known", F.lit(True))
+    lines = m.order_lines.join(parents, "order_id", "left").select("order_id", "_known")
+    all_lines = lines.unionByName(m.keyless_lines.select("order_id"), allowMissingColumns=True)
     parts += [
         _metrics(
             m.customers_clean,
@@ -276,17 +289,19 @@ def model_quality(m: OrderModel) -> DataFrame:
             null_date_rows=_rows_where(F.col("signup_date").isNull()),
         ),
         _metrics(
-            m.orders_deduped,
+            all_orders,
             orders,
             _after=F.count(F.lit(1)),
-            missing_key_rows=_rows_where(keys_missing),
-            null_date_rows=_rows_where(~keys_missing & order_date.isNull()),
+            missing_key_rows=_rows_where(F.col("_keyless")),
+            null_date_rows=_rows_where(~F.col("_keyless") & F.col("order_date").isNull()),
+            orphan_rows=_rows_where(~F.col("_keyless") & F.col("_known").isNull()),
         ),
         _metrics(
-            m.order_items_clean,
+            all_lines,
             items,
             _after=F.count(F.lit(1)),
             missing_key_rows=_rows_where(F.col("order_id").isNull()),
+            orphan_rows=_rows_where(F.col("_known").isNull()),
         ),
         _metrics(
             m.returns_clean,
@@ -295,12 +310,6 @@ def model_quality(m: OrderModel) -> DataFrame:
             missing_key_rows=_rows_where(F.col("order_id").isNull()),
             null_date_rows=_rows_where(F.col("return_date").isNull()),
         ),
-        _metrics(
-            unmatched(m.orders_clean, m.clean_customer_ids, "customer_id", m.hot_customers),
-            orders,
-            orphan_rows=F.count(F.lit(1)),
-        ),
-        _metrics(m.orphan_items, items, orphan_rows=F.count(F.lit(1))),
         _metrics(
             unmatched(m.returns_clean, m.clean_order_ids, "order_id"),
             rets,

@@ -9,6 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from shopflow.plans import gated
+from shopflow.plans.ingest_reports import model_quality
 from shopflow.plans.model import OrderModel
 from shopflow.plans.publish import dataset_row_counts, published_schemas
 
@@ -55,3 +56,10 @@ def test_a_source_without_rows_fails(spark):
     empty = OrderModel({**model.raw, "order_returns": model.raw["order_returns"].limit(0)})
     found = gated.quality_checks(empty).where("source = 'order_returns'").collect()
     assert found and all(r.share is None and not r.passed for r in found)
+
+
+def test_quality_checks_move_lines_once(spark):
+    """One scan counts raw lines, one is moved for all checks, and one has the lines that name no order."""
+    model = OrderModel.from_location(spark, data_dir("sf0.001"), reuse_enriched=True)
+    plan = model_quality(model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [item_id") == 3
